@@ -118,3 +118,23 @@ def one_row(*aggs: DataFrame) -> DataFrame:
     for a in aggs[1:]:
         out = attach_scalars(out, a)
     return out
+
+
+def exact_percentile_of_counts(counts: DataFrame, value: str, count: str, p: float) -> DataFrame:
+    """Exact percentile (linear interpolation) from a table of (value, count).
+
+    For columns with few distinct values this avoids gathering every row:
+    only the small value-count table is ordered. Returns one row, ``value``.
+    """
+    from pyspark.sql import Window
+    w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    c = counts.withColumn("_cum", F.sum(count).over(w)).withColumn("_start", F.col("_cum") - F.col(count))
+    n = counts.agg(F.sum(count).alias("_n"))
+    j = attach_scalars(c, n)
+    h = (F.col("_n") - 1) * p
+    j = j.withColumns({"_lo": F.floor(h), "_hi": F.ceil(h), "_frac": h - F.floor(h)})
+    in_lo = (F.col("_lo") >= F.col("_start")) & (F.col("_lo") < F.col("_cum"))
+    in_hi = (F.col("_hi") >= F.col("_start")) & (F.col("_hi") < F.col("_cum"))
+    agg = j.agg(F.max(F.when(in_lo, F.col(value))).alias("_vlo"),
+                F.max(F.when(in_hi, F.col(value))).alias("_vhi"), F.first("_frac").alias("_frac"))
+    return agg.select((F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
