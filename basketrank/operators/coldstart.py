@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from basketrank.functions.common import as_int, distinct_rows
@@ -56,7 +57,7 @@ select row_number() over (order by impressions desc, item_id)::int as rank, item
 """
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _beta_draw(key: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
     """One Beta(a, b) draw per row from a generator seeded by the row's key."""
     out = np.empty(len(key))
