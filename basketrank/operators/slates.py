@@ -140,6 +140,11 @@ def display_scores(slates: DataFrame) -> DataFrame:
 def rule_reasons(slates: DataFrame) -> DataFrame:
     """First applicable reason: pairs with a cart item, completes the meal,
     bestseller, else generic. The wording names the partner or category."""
+    return with_rule_reasons(slates).select("order_id", "rank", "reason_type", "partner", "reason")
+
+
+def with_rule_reasons(slates: DataFrame) -> DataFrame:
+    """The slate rows with their reason type, partner and wording added."""
     pairs = F.col("pmi_best").isNotNull() & (F.col("pmi_best") > 0)
     comp = F.coalesce(F.array_contains("missing", F.col("category")), F.lit(False))
     typ = (F.when(pairs, "pairs").when(comp, "completes")
@@ -148,8 +153,8 @@ def rule_reasons(slates: DataFrame) -> DataFrame:
             .when(typ == "completes", F.format_string("Completes your meal with a %s", F.col("category")))
             .when(typ == "bestseller", F.lit("Bestseller at this restaurant"))
             .otherwise(F.lit("Popular add-on")))
-    return slates.select("order_id", "rank", typ.alias("reason_type"),
-                         F.when(typ == "pairs", F.col("partner")).alias("partner"), text.alias("reason"))
+    return slates.withColumns({"reason_type": typ, "partner": F.when(typ == "pairs", F.col("partner")),
+                               "reason": text})
 
 
 def pmi_slate(cands: DataFrame, requests: DataFrame, ppmi: DataFrame, k: int = 10) -> DataFrame:

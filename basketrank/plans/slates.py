@@ -54,10 +54,8 @@ def rule_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 def addon_slates(spark: SparkSession, root: str) -> DataFrame:
     """For each cart: up to ten ranked add-ons with a score and a reason."""
-    t = Tables(spark, root)
-    s = heuristic_slate_full(t)
-    r = sl.rule_reasons(s)
-    return s.join(r, ["order_id", "rank"]).select("order_id", "rank", "item_id", "score", "reason_type", "reason")
+    s = sl.with_rule_reasons(heuristic_slate_full(Tables(spark, root)))
+    return s.select("order_id", "rank", "item_id", "score", "reason_type", "reason")
 
 
 def pmi_slate(spark: SparkSession, root: str) -> DataFrame:
