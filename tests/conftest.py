@@ -1,7 +1,11 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
+
+The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
+"""
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -9,19 +13,26 @@ import pytest
 
 from basketrank.session import build_session
 
-TABLES = ["diners", "restaurants", "menu_items", "food_orders", "order_lines",
-          "rail_impressions", "checkouts", "event_log", "experiment_outcomes",
-          "request_spans", "item_stock"]
-
 
 def data_root(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def duck_views(root: str):
+    import duckdb
+    con = duckdb.connect()
+    con.execute("set TimeZone='UTC'")
+    for f in glob.glob(os.path.join(root, "*.parquet")):
+        name = os.path.basename(f)[: -len(".parquet")]
+        con.execute(f"create view {name} as select * from read_parquet('{f}')")
+    return con
+
+
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", 4)
-    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketrank-test-"))
+    s = build_session("local[4]", 4, extra={"spark.ui.showConsoleProgress": "false"})
+    if not s.conf.get("spark.checkpoint.dir", None):
+        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="basketrank-test-"))
     yield s
     s.stop()
 
@@ -33,9 +44,14 @@ def root():
 
 @pytest.fixture(scope="session")
 def duck(root):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("set TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"create view {t} as select * from read_parquet('{root}/{t}.parquet')")
-    return con
+    return duck_views(root)
+
+
+@pytest.fixture(scope="session")
+def odd_root():
+    return data_root("odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    return duck_views(odd_root)
