@@ -10,8 +10,28 @@ from pyspark.sql import functions as F
 from basketrank import config as C
 
 
+# Tables whose rows are copies whenever their key columns are equal: a table is
+# recognised by its marker columns, and its repeats are removed by key.
+KEYED_TABLES = [
+    (["interaction_id"], {"interaction_id"}),
+    (["outcome_id"], {"outcome_id"}),
+    (["order_id", "position_in_cart"], {"order_id", "position_in_cart"}),
+    (["order_id"], {"order_id", "total_amount", "order_date", "mealtime"}),
+]
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows counted once (logs carry redelivered copies)."""
+    """Exact repeated rows counted once (logs carry redelivered copies).
+
+    For the fact tables, rows sharing their key are copies, so repeats are
+    removed by key: the plan becomes an aggregate on the key whose unused
+    columns the optimizer prunes, so only the columns a query needs are
+    shuffled. Other tables fall back to comparing whole rows.
+    """
+    cols = set(df.columns)
+    for keys, marker in KEYED_TABLES:
+        if marker <= cols:
+            return df.dropDuplicates(keys)
     return df.dropDuplicates()
 
 
