@@ -10,29 +10,23 @@ from pyspark.sql import functions as F
 from basketrank import config as C
 
 
-# Tables whose rows are copies whenever their key columns are equal: a table is
-# recognised by its marker columns, and its repeats are removed by key.
-KEYED_TABLES = [
-    (["interaction_id"], {"interaction_id"}),
-    (["outcome_id"], {"outcome_id"}),
-    (["order_id", "position_in_cart"], {"order_id", "position_in_cart"}),
-    (["order_id"], {"order_id", "total_amount", "order_date", "mealtime"}),
-]
+# Identifier columns of the fact tables: rows that share their table's key are
+# copies of one another, so keeping these columns keeps every distinct row.
+ID_COLUMNS = ["interaction_id", "outcome_id", "order_id", "position_in_cart"]
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Exact repeated rows counted once (logs carry redelivered copies).
 
-    For the fact tables, rows sharing their key are copies, so repeats are
-    removed by key: the plan becomes an aggregate on the key whose unused
-    columns the optimizer prunes, so only the columns a query needs are
-    shuffled. Other tables fall back to comparing whole rows.
+    With ``cols``, only those columns plus the identifier columns present are
+    kept before repeats are dropped, so the scan and the shuffle carry just
+    what the caller uses. The result is a hash aggregate on all kept columns,
+    so later filters on any of them are pushed below it to the scan.
     """
-    cols = set(df.columns)
-    for keys, marker in KEYED_TABLES:
-        if marker <= cols:
-            return df.dropDuplicates(keys)
-    return df.dropDuplicates()
+    if cols is None:
+        return df.dropDuplicates()
+    keep = list(dict.fromkeys([*[c for c in ID_COLUMNS if c in df.columns], *cols]))
+    return df.select(*keep).dropDuplicates()
 
 
 def lit_date(d: _dt.date | str) -> Column:
@@ -120,7 +114,8 @@ def meal_period_from_hour(hour: Column) -> Column:
 
 def users_mean_spend(orders: DataFrame) -> DataFrame:
     """(user_id, usual): mean order value over all distinct orders."""
-    return distinct_rows(orders).groupBy("user_id").agg(F.avg("total_amount").alias("usual"))
+    return distinct_rows(orders, ["user_id", "total_amount"]).groupBy("user_id").agg(
+        F.avg("total_amount").alias("usual"))
 
 
 def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:

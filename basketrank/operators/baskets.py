@@ -122,11 +122,11 @@ def meal_templates(lines: DataFrame, orders: DataFrame, restaurants: DataFrame,
                    share: float = 0.3, min_orders: int = 50) -> DataFrame:
     """Per cuisine, the known categories present in at least ``share`` of its
     orders of 2+ distinct items (``main`` if none); thin cuisines keep the default."""
-    l = distinct_rows(lines).filter(F.col("item_id").isNotNull())
+    l = distinct_rows(lines, ["item_id", "category"]).filter(F.col("item_id").isNotNull())
     per_order = l.groupBy("order_id").agg(
         F.count_distinct("item_id").alias("_k"),
         F.collect_set(F.when(F.col("category").isin(C.KNOWN_CATEGORIES), F.col("category"))).alias("_cats"))
-    o = distinct_rows(orders).select("order_id", "restaurant_id").distinct()
+    o = distinct_rows(orders, ["restaurant_id"]).select("order_id", "restaurant_id").distinct()
     j = (per_order.filter(F.col("_k") >= 2).join(o, "order_id")
          .join(restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id"))
     agg = j.groupBy("cuisine_type").agg(
@@ -154,7 +154,7 @@ def item_vocabulary(lines: DataFrame) -> DataFrame:
 
 def item_sequences(lines: DataFrame, min_len: int = 2) -> DataFrame:
     """Each order's distinct items in cart order (first position), as vocabulary codes."""
-    l = distinct_rows(lines).filter(F.col("item_id").isNotNull())
+    l = distinct_rows(lines, ["item_id"]).filter(F.col("item_id").isNotNull())
     first = l.groupBy("order_id", "item_id").agg(F.min("position_in_cart").alias("pos"))
     coded = first.join(item_vocabulary(lines), "item_id")
     seq = coded.groupBy("order_id").agg(

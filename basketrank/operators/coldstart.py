@@ -18,7 +18,7 @@ def item_posteriors(rail: DataFrame, prior: DataFrame | None = None) -> DataFram
     """Impressions, clicks, adds, rates and Beta(1 + adds, 1 + impressions - adds)
     per shown item. An earlier posterior table may be passed as ``prior``:
     its counts are added, so feedback can be folded in incrementally."""
-    r = distinct_rows(rail).filter(F.col("impression"))
+    r = distinct_rows(rail, ["item_id", "impression", "click", "add_to_cart"]).filter(F.col("impression"))
     c = r.groupBy("item_id").agg(F.count(F.lit(1)).alias("impressions"),
                                  F.count_if("click").alias("clicks"), F.count_if("add_to_cart").alias("adds"))
     if prior is not None:
@@ -108,7 +108,8 @@ def exploration_curve(requests: DataFrame, step: int = 100) -> DataFrame:
 def cuisine_transfer(rail: DataFrame, restaurants: DataFrame, menu_items: DataFrame, k: int = 5) -> DataFrame:
     """Priors for a new restaurant from its cuisine: accept rate, restaurant and
     item counts and the ``k`` most accepted add-ons."""
-    r = distinct_rows(rail).filter(F.col("impression")).join(
+    r = distinct_rows(rail, ["restaurant_id", "item_id", "impression", "add_to_cart"]).filter(
+        F.col("impression")).join(
         restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id")
     rate = r.groupBy("cuisine_type").agg((F.count_if("add_to_cart") / F.count(F.lit(1))).alias("accept_rate"))
     adds = r.filter(F.col("add_to_cart")).groupBy("cuisine_type", "item_id").agg(F.count(F.lit(1)).alias("_a"))

@@ -60,7 +60,7 @@ def sample_sizes(orders: DataFrame, rail: DataFrame, aov_effect: float = 15.0,
                  z_a: float = C.Z_ALPHA, z_b: float = C.Z_BETA, min_days: int = 28) -> DataFrame:
     """Required users per arm and test days for order value, items per order
     and add-to-cart rate, with spread, base rate and traffic taken from history."""
-    o = distinct_rows(orders)
+    o = distinct_rows(orders, ["order_date", "total_amount", "item_count"])
     om = o.agg(F.avg("total_amount").alias("aov_m"), F.stddev_samp("total_amount").alias("aov_sd"),
                F.avg("item_count").alias("it_m"), F.stddev_samp("item_count").alias("it_sd"),
                F.count_distinct("order_id").alias("_orders"),
@@ -272,7 +272,7 @@ from g, m, (select aov from g where arm = 'control') c
 def refire_value(rail: DataFrame, shown: int = 8, capped_reach: float = 0.35) -> DataFrame:
     """Expected add-ons per fire with reach decaying by the chance of an earlier
     accept, and the gain of unlimited firing over a two-fire cap."""
-    r = distinct_rows(rail).filter(F.col("impression"))
+    r = distinct_rows(rail, ["impression", "fire_sequence", "add_to_cart"]).filter(F.col("impression"))
     g = r.groupBy(F.col("fire_sequence").alias("fire")).agg(
         (F.count_if("add_to_cart") / F.count(F.lit(1))).alias("rate"))
     # One row per fire number remains: the recursion runs on that tiny table.

@@ -20,7 +20,7 @@ from basketrank.functions.common import (attach_scalars, cart_item_ids, cart_ite
 
 def context_features(orders: DataFrame) -> DataFrame:
     """Cyclic hour and weekday encodings (Monday = 0), meal period and holiday flag."""
-    o = distinct_rows(orders)
+    o = distinct_rows(orders, ["order_hour", "order_date", "mealtime"])
     h = F.col("order_hour")
     known = h.isNotNull() & (h >= 0)
     ang = 2 * math.pi * h / 24
@@ -188,7 +188,7 @@ def exact_cart_statistics(checkouts: DataFrame, menu_items: DataFrame, ppmi: Dat
 
 def pmi_features(rail: DataFrame, pmi_pairs: DataFrame) -> DataFrame:
     """PMI of the shown item with the first cart item, and its derived columns."""
-    r = distinct_rows(rail).select("interaction_id", "item_id",
+    r = distinct_rows(rail, ["item_id", "cart_state"]).select("interaction_id", "item_id",
                                    F.element_at(cart_items("cart_state"), 1).alias("item_a"))
     p = pmi_pairs.select("item_a", F.col("item_b").alias("item_id"), "pmi")
     m = F.coalesce(F.col("pmi"), F.lit(0.0))
@@ -204,7 +204,7 @@ def spend_before(keys: DataFrame, orders: DataFrame) -> DataFrame:
     Keys and per-day order sums are unioned and swept by one running window per
     user, ordered by date with keys before orders of the same date.
     """
-    daily = (distinct_rows(orders).groupBy("user_id", "order_date")
+    daily = (distinct_rows(orders, ["user_id", "order_date", "total_amount"]).groupBy("user_id", "order_date")
              .agg(F.sum("total_amount").alias("_s"), F.count("total_amount").alias("_c")))
     k = keys.select("user_id", "order_date").distinct().select(
         "user_id", "order_date", F.lit(0).alias("_kind"), F.lit(0.0).alias("_s"), F.lit(0).cast("bigint").alias("_c"))
@@ -218,7 +218,7 @@ def spend_before(keys: DataFrame, orders: DataFrame) -> DataFrame:
 def price_features(rail: DataFrame, menu_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Shown item's price against the cart's mean price and the user's remaining
     budget; usual spend uses only orders dated before the impression."""
-    r = distinct_rows(rail).select("interaction_id", "user_id", "order_date", "item_id", "cart_state")
+    r = distinct_rows(rail, ["user_id", "order_date", "item_id", "cart_state"])
     price = menu_items.select("item_id", "price")
     cart = (r.select("interaction_id", F.explode(cart_items("cart_state")).alias("item_id"))
             .join(price, "item_id").groupBy("interaction_id")
@@ -240,7 +240,7 @@ def standardize(orders: DataFrame, cols=("total_amount", "item_count"),
                 as_of: _dt.date = C.TRAIN_END) -> DataFrame:
     """(x - mean) / (population std + 1e-8) with statistics of the train period;
     non-finite results become 0."""
-    o = distinct_rows(orders)
+    o = distinct_rows(orders, list(cols))
     stats = train_orders(orders, as_of).agg(
         *[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
     j = attach_scalars(o.select("order_id", *cols), stats)

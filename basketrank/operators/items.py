@@ -89,7 +89,7 @@ from menu_items
 def dated_lines(lines: DataFrame, orders: DataFrame, as_of: _dt.date | None = C.TRAIN_END,
                 start: _dt.date | None = None) -> DataFrame:
     """Distinct lines joined to the date, user and restaurant of their distinct order."""
-    o = distinct_rows(orders).select("order_id", "order_date", "user_id", "restaurant_id")
+    o = distinct_rows(orders, ["order_date", "user_id", "restaurant_id"])
     if as_of is not None:
         o = o.filter(F.col("order_date") <= lit_date(as_of))
     if start is not None:
@@ -134,7 +134,7 @@ from j
 
 def item_popularity(lines: DataFrame) -> DataFrame:
     """Quantity sold per item over the best seller's quantity."""
-    q = distinct_rows(lines).groupBy("item_id").agg(F.sum("quantity").cast("bigint").alias("qty"))
+    q = distinct_rows(lines, ["item_id", "quantity"]).groupBy("item_id").agg(F.sum("quantity").cast("bigint").alias("qty"))
     top = q.agg(F.max("qty").alias("_top"))
     return attach_scalars(q, top).select("item_id", "qty", (F.col("qty") / F.col("_top")).alias("popularity"))
 

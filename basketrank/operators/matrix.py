@@ -55,7 +55,7 @@ def fit_stats(diners: DataFrame, restaurants: DataFrame, menu_items: DataFrame,
     uf = us.user_features(diners, orders, lines, rail, restaurants, train_end).drop(
         "rail_click_rate", "rail_accept_rate")
     users = uf.select("user_id", *[F.col(c).cast("double").alias("user_" + c) for c in uf.columns if c != "user_id"])
-    daily = (distinct_rows(rail).filter(F.col("order_date") <= lit_date(train_end))
+    daily = (distinct_rows(rail, ["user_id", "order_date", "click", "add_to_cart"]).filter(F.col("order_date") <= lit_date(train_end))
              .groupBy("user_id", "order_date")
              .agg(F.count(F.lit(1)).alias("_n"), F.sum(as_int("click")).alias("_c"),
                   F.sum(as_int("add_to_cart")).alias("_a")))

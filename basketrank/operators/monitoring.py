@@ -26,7 +26,7 @@ PERCENTILES = {"p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 
 def order_drift_values(orders: DataFrame) -> DataFrame:
     """Distinct orders with the monitored columns as doubles; a missing hour (-1) is null."""
-    o = distinct_rows(orders)
+    o = distinct_rows(orders, ["order_date", "total_amount", "item_count", "order_hour"])
     return o.select("order_date", F.col("total_amount").cast("double").alias("total_amount"),
                     F.col("item_count").cast("double").alias("item_count"),
                     F.when(F.col("order_hour") != -1, F.col("order_hour")).cast("double").alias("order_hour"))

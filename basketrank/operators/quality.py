@@ -71,7 +71,7 @@ def _by_dimensions(df: DataFrame, dims: dict[str, str], aggs: list) -> DataFrame
 
 def order_kpis(orders: DataFrame) -> DataFrame:
     """Average order value and basket size overall, by city and by weekend flag."""
-    o = distinct_rows(orders)
+    o = distinct_rows(orders, ["city", "is_weekend", "total_amount", "item_count"])
     g = _by_dimensions(o, {"city": "city", "weekend": "is_weekend"},
                        [F.count(F.lit(1)).alias("n_orders"), F.avg("total_amount").alias("aov"),
                         F.avg("item_count").alias("basket")])
@@ -92,7 +92,8 @@ select 'weekend', case when is_weekend then 'true' else 'false' end, count(*), a
 
 def engagement_funnel(rail: DataFrame) -> DataFrame:
     """Impressions, click rate and accept rate overall, by position and by fire."""
-    r = distinct_rows(rail).filter(F.col("impression"))
+    r = distinct_rows(rail, ["impression", "position", "fire_sequence", "click", "add_to_cart"]).filter(
+        F.col("impression"))
     g = _by_dimensions(r, {"position": "position", "fire_sequence": "fire_sequence"},
                        [F.count(F.lit(1)).alias("impressions"),
                         F.avg(as_int("click")).alias("click_rate"),

@@ -63,7 +63,7 @@ def retrieval_recall(retrieved: DataFrame, checkouts: DataFrame) -> DataFrame:
 
 def transitions(lines: DataFrame, orders: DataFrame, as_of: _dt.date = C.TRAIN_END) -> DataFrame:
     """p(b | a) from consecutive items of order sequences dated up to ``as_of``."""
-    o = distinct_rows(orders).filter(F.col("order_date") <= lit_date(as_of)).select("order_id").distinct()
+    o = distinct_rows(orders, ["order_date"]).filter(F.col("order_date") <= lit_date(as_of)).select("order_id")
     seq = item_sequences(lines.join(o, "order_id", "left_semi"))
     steps = seq.select(F.explode(F.arrays_zip(
         F.slice("item_seq", 1, F.size("item_seq") - 1).alias("a"),
@@ -113,7 +113,7 @@ where not list_contains([x.item_id for x in k.items], sc.item_id) and sc.score >
 def sequence_model(lines: DataFrame, orders: DataFrame, as_of: _dt.date = C.TRAIN_END, dim: int = 16,
                    seed: int = 42, partitions: int | None = None):
     """Word2Vec item vectors learned from train-period order sequences (in cart order)."""
-    o = distinct_rows(orders).filter(F.col("order_date") <= lit_date(as_of)).select("order_id").distinct()
+    o = distinct_rows(orders, ["order_date"]).filter(F.col("order_date") <= lit_date(as_of)).select("order_id")
     seq = item_sequences(lines.join(o, "order_id", "left_semi")).select("item_seq")
     parts = partitions or lines.sparkSession.sparkContext.defaultParallelism
     w2v = Word2Vec(vectorSize=dim, minCount=1, windowSize=5, seed=seed, maxIter=1,
@@ -143,7 +143,7 @@ def sequence_context(checkouts: DataFrame, model, dim: int = 16, max_len: int =
 
 def retrieval_pairs(rail: DataFrame, as_of: _dt.date = C.TRAIN_END) -> DataFrame:
     """(cart item, accepted item, count) from train-period rail adds."""
-    r = distinct_rows(rail).filter((F.col("order_date") <= lit_date(as_of)) & F.col("add_to_cart"))
+    r = distinct_rows(rail, ["order_date", "add_to_cart", "cart_state", "item_id"]).filter((F.col("order_date") <= lit_date(as_of)) & F.col("add_to_cart"))
     return (r.select(F.explode(F.array_distinct(cart_items("cart_state"))).alias("query_item"), "item_id")
             .filter(F.col("query_item") != "")
             .groupBy("query_item", "item_id").agg(F.count(F.lit(1)).alias("n")))

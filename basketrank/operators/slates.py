@@ -178,7 +178,7 @@ def refire_decisions(rail: DataFrame, menu_items: DataFrame, orders: DataFrame,
                      max_fires: int = 5, budget_factor: float = 1.5) -> DataFrame:
     """Whether the rail may fire again: stop at the fire limit, after two fires
     running without a click, or when the cart exceeds 1.5 × usual spend."""
-    r = distinct_rows(rail)
+    r = distinct_rows(rail, ["order_id", "fire_sequence", "click", "user_id", "cart_state"])
     fires = r.groupBy("order_id", "fire_sequence").agg(
         F.bool_or("click").alias("clicked"), F.first("user_id").alias("user_id"),
         F.min("cart_state").alias("cart_state"))

@@ -20,7 +20,7 @@ def user_order_stats(orders: DataFrame, as_of: _dt.date | None = C.TRAIN_END) ->
     """Per user: order count, last order, mean value and items, weekend share,
     recency, 30- and 90-day frequency and the cold-start flag, up to ``as_of``
     (all dates when ``as_of`` is None; recency then counts to the last date)."""
-    o = distinct_rows(orders)
+    o = distinct_rows(orders, ["user_id", "order_date", "total_amount", "item_count", "is_weekend"])
     if as_of is not None:
         o = o.filter(F.col("order_date") <= lit_date(as_of))
         ref = lit_date(as_of)
@@ -129,7 +129,7 @@ def user_category_prefs(lines: DataFrame, orders: DataFrame,
                         as_of: _dt.date = C.TRAIN_END) -> DataFrame:
     """Share of a user's lines in each category and the share that are add-ons."""
     o = train_orders(orders, as_of).select("order_id", "user_id").distinct()
-    j = distinct_rows(lines).join(o, "order_id")
+    j = distinct_rows(lines, ["category", "is_addon"]).join(o, "order_id")
     n = F.count(F.lit(1))
     return j.groupBy("user_id").agg(
         *[(F.count_if(F.col("category") == c) / n).alias(f"share_{c}") for c in C.CATEGORIES],
@@ -169,7 +169,7 @@ def user_rail_history(rail: DataFrame) -> DataFrame:
     Rows are first summed per (user, date), so the running window per user
     spans at most one row per calendar day however active the user is.
     """
-    daily = (distinct_rows(rail).groupBy("user_id", "order_date")
+    daily = (distinct_rows(rail, ["user_id", "order_date", "click", "add_to_cart"]).groupBy("user_id", "order_date")
              .agg(F.count(F.lit(1)).alias("_n"), F.sum(as_int("click")).alias("_c"),
                   F.sum(as_int("add_to_cart")).alias("_a")))
     w = Window.partitionBy("user_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -199,7 +199,7 @@ def city_defaults(orders: DataFrame, diners: DataFrame, min_orders: int = 100,
                   as_of: _dt.date | None = None) -> DataFrame:
     """Default profile per order city: value, basket, weekend share, veg share of
     ordering diners and price sensitivity = 350 / max(mean budget, 1)."""
-    o = distinct_rows(orders)
+    o = distinct_rows(orders, ["city", "user_id", "order_date", "total_amount", "item_count", "is_weekend"])
     if as_of is not None:
         o = o.filter(F.col("order_date") <= lit_date(as_of))
     agg = o.groupBy("city").agg(
@@ -317,4 +317,5 @@ def user_features(diners: DataFrame, orders: DataFrame, lines: DataFrame, rail:
 
 
 def train_orders_rail(rail: DataFrame, as_of: _dt.date) -> DataFrame:
-    return distinct_rows(rail).filter(F.col("order_date") <= lit_date(as_of))
+    return distinct_rows(rail, ["user_id", "order_date", "click", "add_to_cart"]).filter(
+        F.col("order_date") <= lit_date(as_of))

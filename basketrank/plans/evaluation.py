@@ -54,8 +54,7 @@ def compare_systems(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_dimensions(t: Tables, scored: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """Attach the six segment labels to scored test rows."""
-    rows = distinct_rows(t.rail_impressions).select("interaction_id", "user_id", "restaurant_id", "cart_size",
-                                                    "mealtime", "city")
+    rows = distinct_rows(t.rail_impressions, ["user_id", "restaurant_id", "cart_size", "mealtime", "city"])
     hist = us.user_order_stats(t.food_orders).select("user_id", "n_orders")
     rest = t.restaurants.select("restaurant_id", "price_tier", "cuisine_type")
     base = scored.select("order_id", "item_id", "interaction_id", "label", "score")
@@ -163,7 +162,7 @@ def daily_monitoring(spark: SparkSession, root: str, start: _dt.date = _dt.date(
     val = scored.filter(in_period("order_date", *C.VALIDATION)).select("score")
     kl = mo._kl_from_bins(mo.binned_counts(val, scored.select("order_date", "score"), ["score"], 50,
                                            key="order_date"), ["order_date"], 50).select("order_date", "kl")
-    biz = (distinct_rows(t.food_orders).filter(in_period("order_date", start, end))
+    biz = (distinct_rows(t.food_orders, ["order_date", "total_amount"]).filter(in_period("order_date", start, end))
            .groupBy("order_date").agg(F.avg("total_amount").alias("aov")))
     acc = rail.filter(F.col("impression")).groupBy("order_date").agg(
         F.avg(as_int("add_to_cart")).alias("accept_rate"))

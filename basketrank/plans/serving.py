@@ -167,7 +167,7 @@ def ranker_training(spark: SparkSession, root: str) -> DataFrame:
     model, m, cols = first_stage(spark, t)
     qv, iv = rt.fit_retrieval(t.rail_impressions, t.menu_items)
     trans = rt.transitions(t.order_lines, t.food_orders)
-    rail = distinct_rows(t.rail_impressions).select(F.col("interaction_id").alias("row_id"), "cart_state")
+    rail = distinct_rows(t.rail_impressions, ["cart_state"]).select(F.col("interaction_id").alias("row_id"), "cart_state")
     carts = rail.select("row_id", F.explode(F.split("cart_state", r"\|")).alias("item_a"))
     ret = (carts.join(qv.select(F.col("item_id").alias("item_a"), F.col("vec").alias("_q")), "item_a")
            .groupBy("row_id").agg(F.collect_list("_q").alias("_qs")))
