@@ -54,7 +54,8 @@ def compare_systems(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_dimensions(t: Tables, scored: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """Attach the six segment labels to scored test rows."""
-    rows = distinct_rows(t.rail_impressions, ["user_id", "restaurant_id", "cart_size", "mealtime", "city"])
+    rows = distinct_rows(t.rail_impressions, ["user_id", "restaurant_id", "cart_size", "mealtime", "city"]).drop(
+        "order_id")
     hist = us.user_order_stats(t.food_orders).select("user_id", "n_orders")
     rest = t.restaurants.select("restaurant_id", "price_tier", "cuisine_type")
     base = scored.select("order_id", "item_id", "interaction_id", "label", "score")
