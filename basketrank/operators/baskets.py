@@ -17,6 +17,7 @@ from basketrank import config as C
 from basketrank.functions.common import attach_scalars, distinct_rows, lit_date
 from basketrank.functions.ordering import global_row_number
 from basketrank.operators.items import dated_lines
+from basketrank.session import checkpoint_root
 
 
 def order_items(lines: DataFrame) -> DataFrame:
@@ -24,18 +25,33 @@ def order_items(lines: DataFrame) -> DataFrame:
     return lines.select("order_id", "item_id").filter(F.col("item_id").isNotNull()).distinct()
 
 
-def pair_counts(baskets: DataFrame, ordered: bool = True) -> DataFrame:
-    """(item_a, item_b, n_ab): orders holding both items; both directions when ``ordered``."""
-    a = baskets.select("order_id", F.col("item_id").alias("item_a"))
-    b = baskets.select("order_id", F.col("item_id").alias("item_b"))
-    cond = (F.col("item_a") != F.col("item_b")) if ordered else (F.col("item_a") < F.col("item_b"))
-    return a.join(b, "order_id").filter(cond).groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("n_ab"))
+def baskets(lines: DataFrame) -> DataFrame:
+    """(order_id, items): each order's distinct items, sorted. One shuffle on the
+    order key; a basket is bounded by one restaurant's menu."""
+    return (lines.select("order_id", "item_id").filter(F.col("item_id").isNotNull())
+            .groupBy("order_id").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+
+
+def _pairs(items, ordered: bool):
+    """Pairs of a basket's items: both orders of each pair, or item_a < item_b once."""
+    keep = (lambda x, y: x != y) if ordered else (lambda x, y: x < y)
+    return F.flatten(F.transform(items, lambda x: F.transform(
+        F.filter(items, lambda y: keep(x, y)), lambda y: F.struct(x.alias("item_a"), y.alias("item_b")))))
+
+
+def pair_counts(bk: DataFrame, ordered: bool = True) -> DataFrame:
+    """(item_a, item_b, n_ab): orders holding both items; both directions when ``ordered``.
+
+    Pairs are generated inside each basket and counted with a partial
+    aggregate before the shuffle, so a popular pair is pre-summed per task."""
+    return (bk.select(F.explode(_pairs(F.col("items"), ordered)).alias("p"))
+            .groupBy(F.col("p.item_a").alias("item_a"), F.col("p.item_b").alias("item_b"))
+            .agg(F.count(F.lit(1)).alias("n_ab")))
 
 
 def cooccurrence(lines: DataFrame) -> DataFrame:
     """Orders containing each ordered pair of different items (symmetric)."""
-    return pair_counts(order_items(lines)).withColumnRenamed("n_ab", "n_orders")
+    return pair_counts(baskets(lines)).withColumnRenamed("n_ab", "n_orders")
 
 
 COOCCURRENCE_SQL = """
@@ -46,18 +62,25 @@ group by 1, 2
 """
 
 
-def _with_item_counts(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
-    n_a = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    total = baskets.agg(F.count_distinct("order_id").alias("_N"))
+def _with_item_counts(pairs: DataFrame, bk: DataFrame) -> DataFrame:
+    n_a = bk.select(F.explode("items").alias("item_id")).groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    total = bk.agg(F.count(F.lit(1)).alias("_N"))
     j = (pairs.join(n_a.select(F.col("item_id").alias("item_a"), F.col("n").alias("n_a")), "item_a")
          .join(n_a.select(F.col("item_id").alias("item_b"), F.col("n").alias("n_b")), "item_b"))
     return attach_scalars(j, total)
 
 
+def materialised_baskets(lines: DataFrame) -> DataFrame:
+    """Baskets written once to the shared checkpoint folder: pair counts, item
+    counts and the order total all read them, so the lines are scanned once."""
+    checkpoint_root(lines.sparkSession)
+    return baskets(lines).checkpoint()
+
+
 def pmi(lines: DataFrame, orders: DataFrame, as_of: _dt.date = C.TRAIN_END,
         min_count: int = 3) -> DataFrame:
     """Signed base-2 PMI of ordered item pairs in orders dated up to ``as_of``."""
-    b = order_items(dated_lines(lines, orders, as_of))
+    b = materialised_baskets(dated_lines(lines, orders, as_of))
     p = pair_counts(b).filter(F.col("n_ab") >= min_count)
     j = _with_item_counts(p, b)
     return j.select("item_a", "item_b", "n_ab",
@@ -83,10 +106,9 @@ def positive_pmi(lines: DataFrame, min_count: int = 3, max_basket: int = 8) -> D
     Pair counts come only from baskets of at most ``max_basket`` distinct
     items; N and item counts come from all baskets.
     """
-    b = order_items(lines)
-    small = (b.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
-             .filter(F.col("_k") <= max_basket).select("order_id"))
-    p = pair_counts(b.join(small, "order_id", "left_semi"), ordered=False).filter(F.col("n_ab") >= min_count)
+    b = materialised_baskets(lines)
+    small = b.filter(F.size("items") <= max_basket)
+    p = pair_counts(small, ordered=False).filter(F.col("n_ab") >= min_count)
     j = _with_item_counts(p, b)
     v = F.round(F.log(F.col("n_ab") * F.col("_N") / (F.col("n_a") * F.col("n_b"))), 4)
     return j.select("item_a", "item_b", "n_ab", v.alias("pmi")).filter(F.col("pmi") > 0)

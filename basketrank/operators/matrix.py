@@ -28,6 +28,7 @@ from basketrank.operators import users as us
 from basketrank.operators.retrieval import dot
 from basketrank.operators.slates import candidates, requests_from_checkouts
 from basketrank.operators.splits import split_of
+from basketrank.session import checkpoint_root
 
 ID_COLUMNS = ["row_id", "order_id", "user_id", "restaurant_id", "item_id", "order_date"]
 FEATURE_PREFIXES = ["position", "user_", "rest_", "item_", "ctx_", "fire_", "cart_", "pmi_", "sem_",
@@ -83,7 +84,10 @@ def fit_stats(diners: DataFrame, restaurants: DataFrame, menu_items: DataFrame,
     tpl = ba.meal_templates(lines, orders, restaurants)
     p = ba.pmi(lines, orders, train_end).select("item_a", "item_b", "pmi")
     vec = it.tfidf_embeddings(menu_items)
-    return FeatureStats(users, daily, rest, items, tpl, p, vec)
+    # Each table is read by several joins of the matrix; materialise it once in
+    # the shared checkpoint folder so its lineage is computed a single time.
+    checkpoint_root(diners.sparkSession)
+    return FeatureStats(*[df.checkpoint() for df in (users, daily, rest, items, tpl, p, vec)])
 
 
 def rail_rows(rail: DataFrame) -> DataFrame:

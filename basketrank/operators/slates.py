@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from basketrank import config as C
 from basketrank.functions.common import (cart_item_ids, cart_items, distinct_rows, latest_checkouts,
                                          round_half_up, users_mean_spend)
-from basketrank.operators.baskets import symmetric
 
 
 def requests_from_checkouts(checkouts: DataFrame) -> DataFrame:
@@ -90,11 +89,15 @@ def capped_candidates(cands: DataFrame, state: DataFrame, cap: int = 3) -> DataF
 
 def cart_pmi(cands: DataFrame, requests: DataFrame, ppmi: DataFrame) -> DataFrame:
     """(order_id, item_id, pmi_sum, pmi_best, partner): positive PMI of each
-    candidate with the request's cart, summed and at its best cart partner."""
+    candidate with the request's cart, summed and at its best cart partner.
+
+    The PMI table holds each unordered pair once (item_a < item_b); a pair is
+    looked up by its smaller and larger id, so the table is read once."""
     cart = requests.select("order_id", F.explode("cart").alias("cart_item"))
-    pairs = symmetric(ppmi.select("item_a", "item_b", "pmi")).select(
-        F.col("item_a").alias("cart_item"), F.col("item_b").alias("item_id"), "pmi")
-    j = cands.select("order_id", "item_id").join(cart, "order_id").join(pairs, ["cart_item", "item_id"])
+    pairs = ppmi.select("item_a", "item_b", "pmi")
+    j = (cands.select("order_id", "item_id").join(cart, "order_id")
+         .withColumns({"item_a": F.least("cart_item", "item_id"), "item_b": F.greatest("cart_item", "item_id")})
+         .join(pairs, ["item_a", "item_b"]))
     return j.groupBy("order_id", "item_id").agg(
         F.sum("pmi").alias("pmi_sum"), F.max("pmi").alias("pmi_best"),
         F.min_by("cart_item", F.struct((-F.col("pmi")).alias("p"), F.col("cart_item").alias("c"))).alias("partner"))
