@@ -188,3 +188,10 @@ def score_composite(features: DataFrame, cols: list[str]) -> DataFrame:
     for p in parts[1:]:
         total = total + p
     return j.withColumn("score", total / len(cols)).drop(*[f"_mx_{c}" for c in cols])
+
+
+SCORE_RANDOM_SQL = """
+select interaction_id,
+  ('0x' || substr(md5('42:' || interaction_id), 1, 13))::ubigint::double / pow(16, 13) as score
+from (select distinct * from rail_impressions where order_date between date '2025-06-02' and date '2025-06-30')
+"""

@@ -42,6 +42,19 @@ def cross_features(spark: SparkSession, root: str) -> DataFrame:
     return m.select(F.col("row_id").alias("interaction_id"), *sorted(c for c in m.columns if c.startswith("cross_")))
 
 
+def semantic_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per rail row: text-vector similarity of the shown item with the cart and its derived columns."""
+    m = training_matrix(Tables(spark, root))
+    return m.select(F.col("row_id").alias("interaction_id"), *sorted(c for c in m.columns if c.startswith("sem_")))
+
+
+def affinity_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per rail row: whether the shown item fills a category the cart lacks, the
+    user's share of that category, and whether it matches the user's veg habit."""
+    m = training_matrix(Tables(spark, root))
+    return m.select(F.col("row_id").alias("interaction_id"), *sorted(c for c in m.columns if c.startswith("aff_")))
+
+
 COMPOSITE = ["pmi_max", "sem_sim", "aff_fills_gap", "item_n30", "sem_complementarity", "item_bestseller"]
 
 

@@ -74,3 +74,8 @@ def ips_weights(spark: SparkSession, root: str) -> DataFrame:
 def logq_correction(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return sc.logq_correction(test_candidates(t).drop("score"), t.rail_impressions, t.order_lines, t.food_orders)
+
+
+def score_random(spark: SparkSession, root: str) -> DataFrame:
+    """Test candidates with a uniform score from a keyed hash of (seed, interaction id)."""
+    return sc.score_random(test_candidates(Tables(spark, root)).drop("score")).select("interaction_id", "score")
