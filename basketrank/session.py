@@ -37,22 +37,21 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set on the session if it was unset.
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else the
+    context's checkpoint folder.
 
-    A local session without a setting gets a new folder; any other session
-    must be configured with ``spark.checkpoint.dir``.
+    Only a local session with neither gets a new folder of its own (set on the
+    context, as the setting itself cannot change once the session runs); any
+    other session must be configured with ``spark.checkpoint.dir``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="basketrank-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

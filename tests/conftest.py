@@ -31,8 +31,8 @@ def duck_views(root: str):
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", 4, extra={"spark.ui.showConsoleProgress": "false"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="basketrank-test-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketrank-test-"))
     yield s
     s.stop()
 
