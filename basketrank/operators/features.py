@@ -141,7 +141,11 @@ def completeness_columns(cats, required):
 def meal_completeness(checkouts: DataFrame, restaurants: DataFrame, templates: DataFrame) -> DataFrame:
     """Share of the cuisine's required categories in each live cart, the missing
     ones and the generic main/side/drink/dessert score."""
-    req = latest_checkouts(checkouts)
+    return request_completeness(latest_checkouts(checkouts), restaurants, templates)
+
+
+def request_completeness(req: DataFrame, restaurants: DataFrame, templates: DataFrame) -> DataFrame:
+    """Meal completeness of requests that are already one row per order."""
     j = request_templates(req.select("order_id", "restaurant_id", "items"), restaurants, templates)
     cats = F.filter(F.transform("items", lambda x: x["category"]),
                     lambda c: c.isNotNull() & (c != "unknown"))

@@ -10,6 +10,7 @@ from basketrank.operators import coldstart as cs
 from basketrank.operators import features as fe
 from basketrank.operators import items as it
 from basketrank.operators import slates as sl
+from basketrank.session import checkpoint_root
 from basketrank.sources.tables import Tables
 
 
@@ -27,7 +28,10 @@ def fatigue_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _capped(t: Tables) -> tuple[DataFrame, DataFrame]:
-    req = _requests(t)
+    # Candidates, fatigue state, completeness and PMI all read the requests:
+    # materialise them once in the shared checkpoint folder.
+    checkpoint_root(t.spark)
+    req = _requests(t).checkpoint()
     cands = sl.capped_candidates(sl.candidates(req, t.menu_items, t.diners), sl.fatigue_state(req))
     return req, cands
 
@@ -35,7 +39,7 @@ def _capped(t: Tables) -> tuple[DataFrame, DataFrame]:
 def heuristic_slate_full(t: Tables) -> DataFrame:
     req, cands = _capped(t)
     tpl = ba.meal_templates(t.order_lines, t.food_orders, t.restaurants)
-    comp = fe.meal_completeness(t.checkouts, t.restaurants, tpl)
+    comp = fe.request_completeness(req, t.restaurants, tpl)
     return sl.heuristic_slate(cands, req, ba.positive_pmi(t.order_lines), it.item_popularity(t.order_lines), comp)
 
 
