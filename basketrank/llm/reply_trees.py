@@ -60,10 +60,10 @@ def _branches(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             return step, jumps
         far = step.select("tree", F.col("id").alias("up"), F.col("up").alias("up2"),
                           F.col("score").alias("score2"), F.col("n").alias("n2"))
-        step = (step.join(far, ["tree", "up"], "left")
-                .select("tree", "id", F.col("up2").alias("up"),
-                        (F.col("score") + F.coalesce("score2", F.lit(0.0))).alias("score"),
-                        (F.col("n") + F.coalesce("n2", F.lit(0))).alias("n")))
+        on = step.join(far, ["tree", "up"]).select(  # only messages that have not reached their root
+            "tree", "id", F.col("up2").alias("up"), (F.col("score") + F.col("score2")).alias("score"),
+            (F.col("n") + F.col("n2")).alias("n"))
+        step = step.filter("up is null").unionByName(on)
         reach *= 2
 
 
