@@ -67,7 +67,7 @@ def encode_texts(df: DataFrame, model_file: str, text_col: str = "text", ids_col
         table = PieceTable(model_file)
 
         def work(texts):
-            rows = [table.encode(t or "") for t in texts.to_pylist()]
+            rows = [table.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0] + [len(r) for r in rows]).astype(np.int32)
             values = np.concatenate([*rows, np.zeros(0, np.int32)])
             return [pa.ListArray.from_arrays(pa.array(ends), pa.array(values))]
@@ -80,6 +80,6 @@ def decode_ids(df: DataFrame, model_file: str, ids_col: str = "ids", text_col: s
     """Add the text that a list of ids stands for; a null list gives an empty text."""
     def compute():
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        return lambda ids: [pa.array([model.decode(x) if x else "" for x in ids.to_pylist()], pa.string())]
+        return lambda ids: [pa.array((model.decode(x.as_py() or []) or "" for x in ids), pa.string())]
 
     return with_columns(df, ids_col, [T.StructField(text_col, T.StringType())], compute)
