@@ -21,7 +21,7 @@ _LOWER[65:91] += 32
 _BYTE_VALUE = np.random.default_rng(20250101).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
