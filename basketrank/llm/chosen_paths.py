@@ -109,7 +109,10 @@ def _sets(docs: DataFrame, slots: int) -> DataFrame:
 
 
 def _buckets(classes: DataFrame, runs: int) -> DataFrame:
-    """(class, bucket, members) of all buckets with at least two classes."""
+    """(class, bucket, members) of all buckets with at least two classes.
+
+    Similar texts meet many times; of buckets with the same members one is kept.
+    """
     spark = classes.sparkSession
 
     def of(level):
@@ -124,7 +127,9 @@ def _buckets(classes: DataFrame, runs: int) -> DataFrame:
         F.expr(f"filter(tokens, x -> shiftright(x, 32) div {LEVELS} = run)").alias("tokens"))
     rows, done = longer(longer(rows, 0), 1).withColumn("tokens", F.filter("tokens", of(2))), []
     for level in range(1, LEVELS):
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+        sizes = rows.groupBy("bucket").agg(
+            F.count("*").alias("members"), F.bit_xor("class").alias("a"), F.bit_xor(F.xxhash64("class")).alias("b")
+        ).filter("members > 1").groupBy("members", "a", "b").agg(F.min("bucket").alias("bucket")).drop("a", "b")
         path = work_path(spark, "buckets")
         rows.join(sizes, "bucket").write.parquet(path)
         rows = spark.read.parquet(path)
