@@ -33,6 +33,12 @@ def test_mmr_similarity_pulls_down_near_copies():
     assert out[:2] == ["a", "c"]
 
 
+def test_mmr_passes_over_a_twin():
+    items = [item("A", 1.0, "main", [1.0, 0, 0]), item("B", 0.9, "side", [1.0, 0, 0]),
+             item("C", 0.8, "drink", [0, 1.0, 0]), item("D", 0.0, "dessert", [0, 0, 1.0])]
+    assert [r[0] for r in dv.mmr(items, None, {}, {}, k=3)] == ["A", "C", "B"]
+
+
 def test_mmr_novelty_and_single_category_append():
     items = [item("a", 1.0, "main"), item("b", 0.9, "main"), item("c", 0.1, "main"), item("d", 0.05, "drink")]
     out = [r[0] for r in dv.mmr(items, ["a", "b"], {}, {}, k=2)]
