@@ -166,7 +166,7 @@ class BloomModel:
         out = []
         for less in (0, 1):
             pair = np.clip((both - less) / np.maximum(before - less, 1), 0, 1)
-            single = self.base(np.maximum(own - less, 0))
+            single = self.base(np.clip(own - less, 0, self.total))  # counts are rough, a probability is below 1
             out.append(np.stack([np.log10(w * pair + (1 - w) * single) for w in WEIGHTS]))
         return out[0], out[1]
 
