@@ -1,8 +1,7 @@
 """Live checkouts into order, line and rail-feedback rows.
 
 The caller supplies the checkout's order id, so ingesting the same checkouts
-twice adds nothing: rows whose order id is already in the orders table are
-skipped before anything is appended.
+twice adds nothing: each table skips the order ids it already holds.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrank.functions.common import latest_checkouts
+from basketrank.sources.tables import read_if_written
 
 
 def _qty(x):
@@ -67,17 +67,20 @@ def checkout_feedback(req: DataFrame) -> DataFrame:
 def ingest_checkouts(spark: SparkSession, checkouts: DataFrame, orders_path: str, lines_path: str,
                      feedback_path: str) -> DataFrame:
     """Append new checkouts to the three tables, skipping order ids already
-    present, and return the order rows of this call."""
-    req = latest_checkouts(checkouts)
-    try:
-        done = spark.read.parquet(orders_path).select("order_id")
-        req = req.join(done, "order_id", "left_anti")
-    except Exception:
-        pass
+    present, and return the order rows of this call.
+
+    Orders are written last and each table skips the ids it holds, so a call
+    that broke off half-way is completed by the next one.
+    """
+    def missing(rows: DataFrame, path: str) -> DataFrame:
+        done = read_if_written(spark, path)
+        return rows if done is None else rows.join(done.select("order_id"), "order_id", "left_anti")
+
+    req = missing(latest_checkouts(checkouts), orders_path)
+    missing(checkout_lines(req), lines_path).write.mode("append").parquet(lines_path)
+    missing(checkout_feedback(req), feedback_path).write.mode("append").partitionBy("order_date").parquet(feedback_path)
     orders = checkout_orders(req)
     orders.write.mode("append").partitionBy("order_date").parquet(orders_path)
-    checkout_lines(req).write.mode("append").parquet(lines_path)
-    checkout_feedback(req).write.mode("append").partitionBy("order_date").parquet(feedback_path)
     return orders
 
 

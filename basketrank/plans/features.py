@@ -78,18 +78,22 @@ def mx_snapshots(m: DataFrame) -> DataFrame:
     groups = {"user": ("user_id", [c for c in feats if c.startswith("user_")]),
               "restaurant": ("restaurant_id", [c for c in feats if c.startswith("rest_")]),
               "item": ("item_id", [c for c in feats if c.startswith("item_")])}
+
+    def newest(column):  # some rates change from day to day
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct("order_date", "row_id")))
+
     parts = []
     for entity, (key, cols) in groups.items():
-        g = m.groupBy(key).agg(*[F.coalesce(F.first(c, ignorenulls=True), F.lit(0.0)).alias(c) for c in cols])
+        g = m.groupBy(key).agg(*[F.coalesce(newest(c), F.lit(0.0)).alias(c) for c in cols])
         parts.append(g.select(F.lit(entity).alias("entity"), F.col(key).alias("entity_key"),
                               F.map_from_arrays(F.array(*[F.lit(c) for c in cols]),
                                                 F.array(*[F.col(c) for c in cols])).alias("features")))
     ucols = groups["user"][1]
-    city_src = m.select("user_id", *ucols, *[c for c in m.columns if c.startswith("ctx_city_")])
+    city_src = m.select("user_id", "order_date", "row_id", *ucols, *[c for c in m.columns if c.startswith("ctx_city_")])
     city = F.coalesce(*[F.when(F.col(c) == 1.0, F.lit(c[len("ctx_city_"):])) for c in m.columns
                         if c.startswith("ctx_city_")], F.lit("unknown"))
     per_user = city_src.withColumn("_city", city).groupBy("user_id").agg(
-        F.first("_city").alias("_city"), *[F.first(c).alias(c) for c in ucols])
+        newest("_city").alias("_city"), *[newest(c).alias(c) for c in ucols])
     cm = per_user.groupBy("_city").agg(*[F.avg(c).alias(c) for c in ucols])
     parts.append(cm.select(F.lit("city").alias("entity"), F.col("_city").alias("entity_key"),
                            F.map_from_arrays(F.array(*[F.lit(c) for c in ucols]),

@@ -6,6 +6,7 @@ prune columns and push filters down to Parquet.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -88,6 +89,20 @@ def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
     return df.select(*columns) if columns else df
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet.
+
+    Any other error is raised, so a passing fault never looks like an empty table.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.option("basePath", path).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
     """Write a table, optionally partitioned (for facts, by date)."""

@@ -27,6 +27,16 @@ def test_checkout_ingest_twice_adds_nothing(spark, root):
     assert per_order.filter(F.col("mx") != F.col("n")).count() == 0
 
 
+def test_checkout_ingest_completes_a_broken_run(spark, root):
+    t = Tables(spark, root)
+    whole, broken = ([f"{work_path(spark, 'test_checkout_ingest')}/{n}" for n in ("orders", "lines", "feedback")]
+                     for _ in range(2))
+    ck.ingest_checkouts(spark, t.checkouts, *whole)
+    spark.read.parquet(whole[1]).write.parquet(broken[1])  # the first run stopped after its lines
+    ck.ingest_checkouts(spark, t.checkouts, *broken)
+    assert [spark.read.parquet(p).count() for p in broken] == [spark.read.parquet(p).count() for p in whole]
+
+
 def test_thompson_slates_laws(spark, root):
     s = slates.thompson_slates(spark, root)
     g = s.groupBy("order_id").agg(F.max("rank").alias("mx"), F.count(F.lit(1)).alias("n"))
