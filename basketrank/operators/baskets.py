@@ -39,13 +39,15 @@ def _pairs(items, ordered: bool):
         F.filter(items, lambda y: keep(x, y)), lambda y: F.struct(x.alias("item_a"), y.alias("item_b")))))
 
 
-def pair_counts(bk: DataFrame, ordered: bool = True) -> DataFrame:
-    """(item_a, item_b, n_ab): orders holding both items; both directions when ``ordered``.
+def pair_counts(bk: DataFrame, ordered: bool = True, by: list[str] | None = None) -> DataFrame:
+    """(item_a, item_b, n_ab): orders holding both items; both directions when ``ordered``,
+    and apart for each value of the basket columns ``by``.
 
     Pairs are generated inside each basket and counted with a partial
     aggregate before the shuffle, so a popular pair is pre-summed per task."""
-    return (bk.select(F.explode(_pairs(F.col("items"), ordered)).alias("p"))
-            .groupBy(F.col("p.item_a").alias("item_a"), F.col("p.item_b").alias("item_b"))
+    by = by or []
+    return (bk.select(*by, F.explode(_pairs(F.col("items"), ordered)).alias("p"))
+            .groupBy(*by, F.col("p.item_a").alias("item_a"), F.col("p.item_b").alias("item_b"))
             .agg(F.count(F.lit(1)).alias("n_ab")))
 
 

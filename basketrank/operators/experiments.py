@@ -301,41 +301,3 @@ select fire::int as fire, rate, reach, expected,
      + (select coalesce(sum(rate), 0) from e where fire = 2) * 8 * 0.35) as gain
 from e
 """
-
-
-def shadow_gate(spans: DataFrame, scores: DataFrame | None = None, system: str = "challenger",
-                reference: str = "champion", p95_limit: float = 250.0, error_limit: float = 0.005,
-                kl_limit: float = 0.3, bins: int = 50) -> DataFrame:
-    """Pass shadow traffic if its request p95 latency, error rate and score KL
-    against the serving system are within limits.
-
-    ``scores`` holds (system, score) rows in [0, 1]. Without it, each request's
-    latency scaled by the largest request latency stands in as the score, so
-    the gate still compares the two systems' distributions.
-    """
-    from basketrank.operators.monitoring import kl_of_samples, request_latency
-    req = request_latency(spans)
-    lat = (req.filter(F.col("system") == system)
-           .agg(F.percentile("latency", 0.95).alias("p95")))
-    err = (spans.filter(F.col("system") == system)
-           .agg(F.avg(as_int(F.col("status") != "ok")).alias("error_rate")))
-    if scores is None:
-        mx = req.agg(F.max("latency").alias("_mx"))
-        scores = attach_scalars(req, mx).select(
-            "system", F.try_divide(F.col("latency"), F.col("_mx")).alias("score"))
-    kl = kl_of_samples(scores.filter(F.col("system") == reference).select("score"),
-                       scores.filter(F.col("system") == system).select("score"), "score", bins, 0.0, 1.0)
-    j = attach_scalars(attach_scalars(lat, err), kl.select(F.col("kl").alias("score_kl")))
-    checks = F.array(
-        F.struct(F.lit("p95_latency_ms").alias("check"), F.col("p95").alias("value"), F.lit(p95_limit).alias("limit"),
-                 F.coalesce(F.col("p95") < p95_limit, F.lit(False)).alias("passed")),
-        F.struct(F.lit("error_rate").alias("check"), F.col("error_rate").alias("value"),
-                 F.lit(error_limit).alias("limit"),
-                 F.coalesce(F.col("error_rate") < error_limit, F.lit(False)).alias("passed")),
-        F.struct(F.lit("score_kl").alias("check"), F.col("score_kl").alias("value"),
-                 F.lit(kl_limit).alias("limit"),
-                 F.coalesce(F.col("score_kl") < kl_limit, F.lit(False)).alias("passed")))
-    rows = j.select(F.explode(checks).alias("c")).select("c.*")
-    overall = rows.agg(F.lit("overall").alias("check"), F.lit(None).cast("double").alias("value"),
-                       F.lit(None).cast("double").alias("limit"), F.bool_and("passed").alias("passed"))
-    return rows.unionByName(overall)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -212,20 +213,32 @@ def drift_summary(orders: DataFrame, train_end: _dt.date = C.TRAIN_END,
 
 
 def request_latency(spans: DataFrame, parallel: tuple[str, ...] = ("sequence", "retrieval")) -> DataFrame:
-    """Per (system, request): start time, sequential latency (sum of ok spans
-    with a valid latency), latency with the ``parallel`` stages overlapped,
-    span and error counts and whether every span was ok."""
-    ok = (F.col("status") == "ok") & (F.col("latency_ms") >= 0)
-    lat = F.when(ok, F.col("latency_ms"))
+    """Per (system, request): start, span and error counts, and latency with the
+    stages in sequence and with the ``parallel`` ones overlapped.
+
+    Latencies use only spans that are ok and have a valid time; they are null if
+    there is none.
+    """
+    usable = F.when((F.col("status") == "ok") & (F.col("latency_ms") >= 0), F.col("latency_ms"))
     g = spans.groupBy("system", "request_id").agg(
-        F.min("ts").alias("start_ts"), F.sum(lat).alias("latency"),
-        *[F.sum(F.when(F.col("stage") == s, lat)).alias(f"_{s}") for s in parallel],
-        F.count(F.lit(1)).alias("n_spans"), F.count_if(F.col("status") != "ok").alias("n_errors"))
-    over = F.greatest(*[F.col(f"_{s}") for s in parallel])
-    summed = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"_{s}"), F.lit(0.0)) for s in parallel])
-    return g.select("system", "request_id", "start_ts", "latency",
-                    (F.col("latency") - summed + F.coalesce(over, F.lit(0.0))).alias("parallel_latency"),
-                    "n_spans", "n_errors", (F.col("n_errors") == 0).alias("all_ok"))
+        F.min("ts").alias("start_ts"), F.count(F.lit(1)).alias("n_spans"),
+        F.count_if(F.col("status") != "ok").alias("n_errors"), F.sum(usable).alias("sequential_ms"),
+        *[F.coalesce(F.sum(F.when(F.col("stage") == s, usable)), F.lit(0.0)).alias(f"_{s}") for s in parallel])
+    stages = [F.col(f"_{s}") for s in parallel]
+    return g.select("system", "request_id", "start_ts", "n_spans", "n_errors", "sequential_ms",
+                    (F.col("sequential_ms") - (reduce(add, stages) - F.greatest(*stages))).alias("parallel_ms"),
+                    (F.col("n_errors") == 0).alias("all_ok"))
+
+
+REQUEST_LATENCY_SQL = """
+with s as (select *, case when status = 'ok' and latency_ms >= 0 then latency_ms end as ms from request_spans)
+select system, request_id, min(ts) as start_ts, count(*) as n_spans, count(*) filter (where status <> 'ok') as n_errors,
+  sum(ms) as sequential_ms,
+  sum(ms) - least(coalesce(sum(ms) filter (where stage = 'sequence'), 0),
+                  coalesce(sum(ms) filter (where stage = 'retrieval'), 0)) as parallel_ms,
+  count(*) filter (where status <> 'ok') = 0 as all_ok
+from s group by all
+"""
 
 
 def latency_profile(spans: DataFrame, parallel: tuple[str, ...] = ("sequence", "retrieval")) -> DataFrame:
@@ -233,10 +246,10 @@ def latency_profile(spans: DataFrame, parallel: tuple[str, ...] = ("sequence", "
     sequentially or with the ``parallel`` stages overlapped."""
     s = spans.filter((F.col("status") == "ok") & (F.col("latency_ms") >= 0)).select(
         "system", F.col("stage").alias("scope"), F.col("latency_ms").alias("v"))
-    r = request_latency(spans, parallel).filter(F.col("all_ok") & F.col("latency").isNotNull())
-    tot = (r.select("system", F.lit("sequential_total").alias("scope"), F.col("latency").alias("v"))
+    r = request_latency(spans, parallel).filter(F.col("all_ok") & F.col("sequential_ms").isNotNull())
+    tot = (r.select("system", F.lit("sequential_total").alias("scope"), F.col("sequential_ms").alias("v"))
            .unionByName(r.select("system", F.lit("parallel_total").alias("scope"),
-                                 F.col("parallel_latency").alias("v"))))
+                                 F.col("parallel_ms").alias("v"))))
     allv = s.unionByName(tot)
     basic = allv.groupBy("system", "scope").agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"),
                                                 F.max("v").alias("max"))
@@ -270,7 +283,7 @@ def threshold_alerts(spans: DataFrame, p95_limit: float = 250.0, p95_minutes: in
     ``error_limit`` (at least ``error_minutes``)."""
     r = request_latency(spans).withColumn("minute", F.date_trunc("minute", "start_ts"))
     m = r.groupBy("system", "minute").agg(
-        F.percentile("latency", 0.95).alias("p95"),
+        F.percentile("sequential_ms", 0.95).alias("p95"),
         (F.sum("n_errors") / F.sum("n_spans")).alias("error_rate"))
     rules = [("latency_p95", F.col("p95") > p95_limit, p95_minutes),
              ("error_rate", F.col("error_rate") > error_limit, error_minutes)]
@@ -299,31 +312,3 @@ i as (select *, epoch(minute)::bigint // 60 - row_number() over (partition by me
 select metric, system, min(minute) as start_minute, max(minute) as end_minute, count(*)::int as minutes
 from i group by metric, system, isl having count(*) >= any_value(need)
 """
-
-
-def promotion_gate(metrics: DataFrame, latency: DataFrame, champion: str, challenger: str,
-                   max_drop: float = 0.05, latency_ratio: float = 1.2) -> DataFrame:
-    """Promote the challenger if NDCG@5 is no lower, no metric falls more than
-    ``max_drop`` relative to the champion and its p95 latency is under
-    ``latency_ratio`` times the champion's.
-
-    ``metrics`` is long (system, metric, value); ``latency`` is (system, p95).
-    """
-    m = metrics.groupBy("metric").agg(
-        F.first(F.when(F.col("system") == champion, F.col("value")), True).alias("champion"),
-        F.first(F.when(F.col("system") == challenger, F.col("value")), True).alias("challenger"))
-    drop = F.when(F.col("champion") > 0, (F.col("champion") - F.col("challenger")) / F.col("champion")).otherwise(0.0)
-    rows = m.select(F.concat(F.lit("no_drop_"), F.col("metric")).alias("check"), "champion", "challenger",
-                    F.coalesce(drop <= max_drop, F.lit(False)).alias("passed"))
-    nd = m.filter(F.col("metric") == "ndcg_5").select(
-        F.lit("ndcg_5_not_lower").alias("check"), "champion", "challenger",
-        F.coalesce(F.col("challenger") >= F.col("champion"), F.lit(False)).alias("passed"))
-    lat = latency.groupBy().agg(
-        F.first(F.when(F.col("system") == champion, F.col("p95")), True).alias("champion"),
-        F.first(F.when(F.col("system") == challenger, F.col("p95")), True).alias("challenger"))
-    lat = lat.select(F.lit("latency_p95").alias("check"), "champion", "challenger",
-                     F.coalesce(F.col("challenger") < latency_ratio * F.col("champion"), F.lit(False)).alias("passed"))
-    allc = rows.unionByName(nd).unionByName(lat)
-    overall = allc.agg(F.lit("promote").alias("check"), F.lit(None).cast("double").alias("champion"),
-                       F.lit(None).cast("double").alias("challenger"), F.bool_and("passed").alias("passed"))
-    return allc.unionByName(overall)

@@ -14,6 +14,7 @@ from basketrank.operators import baskets as ba
 from basketrank.operators import evaluation as evl
 from basketrank.operators import monitoring as mo
 from basketrank.operators import quality as dq
+from basketrank.operators import release
 from basketrank.operators.reports import merge_reports as merge, write_report
 from basketrank.operators import scoring as sc
 from basketrank.operators import users as us
@@ -22,7 +23,6 @@ from basketrank.session import work_path
 from basketrank.sources.tables import Tables
 
 BASELINE = "random"
-CHAMPION, CHALLENGER = "popularity", "pmi"
 
 
 def scored_baselines(t: Tables) -> DataFrame:
@@ -87,28 +87,16 @@ def worst_segments(spark: SparkSession, root: str) -> DataFrame:
     return evl.worst_segments(segments(Tables(spark, root)))
 
 
-def system_latency(t: Tables) -> DataFrame:
-    """p95 request latency per serving system, with the systems named by the scorer they serve."""
-    r = mo.request_latency(t.request_spans).filter(F.col("all_ok") & F.col("latency").isNotNull())
-    p = exact_percentiles(r, ["system"], "latency", {"p95": 0.95})
-    name = F.when(F.col("system") == "champion", CHAMPION).when(F.col("system") == "challenger", CHALLENGER)
-    return p.select(name.alias("system"), "p95").filter(F.col("system").isNotNull())
-
-
 def pareto_frontier(spark: SparkSession, root: str) -> DataFrame:
-    """Quality (NDCG@5) against measured p95 latency for the serving champion
-    (popularity scorer) and challenger (PMI scorer)."""
+    """Quality (NDCG@5) against the measured p95 latency of each model version."""
     t = Tables(spark, root)
-    m = baseline_metrics(t).filter(F.col("system").isin(CHAMPION, CHALLENGER))
-    return evl.pareto_frontier(m, system_latency(t))
+    return release.pareto_frontier(t.request_scores, t.request_spans)
 
 
 def promotion_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Should the challenger (PMI scorer) replace the champion (popularity scorer)?"""
+    """Should a challenger version replace the champion version that scored the same requests?"""
     t = Tables(spark, root)
-    m = baseline_metrics(t).filter(F.col("system").isin(CHAMPION, CHALLENGER))
-    long = evl.to_long(m, ["system"], ["auc", "ndcg_5", "precision_5", "hit_rate_5", "recall_5", "mrr"])
-    return mo.promotion_gate(long, system_latency(t), CHAMPION, CHALLENGER)
+    return release.promotion_gate(t.request_scores, t.request_spans, t.menu_items)
 
 
 def offline_evaluation(spark: SparkSession, root: str) -> DataFrame:
@@ -125,13 +113,13 @@ def offline_evaluation(spark: SparkSession, root: str) -> DataFrame:
             F.lit("vs_baseline").alias("section"), "system", F.lit("all").alias("dimension"),
             F.lit("all").alias("segment"), "metric", F.col("diff").alias("value")),
         evl.to_long(seg, ["dimension", "segment"], evl.METRICS).select(
-            F.lit("segment").alias("section"), F.lit(CHALLENGER).alias("system"), "dimension", "segment",
+            F.lit("segment").alias("section"), F.lit("pmi").alias("system"), "dimension", "segment",
             "metric", "value"),
         evl.worst_segments(seg).select(
-            F.lit("worst_segment").alias("section"), F.lit(CHALLENGER).alias("system"), "dimension", "segment",
+            F.lit("worst_segment").alias("section"), F.lit("pmi").alias("system"), "dimension", "segment",
             F.lit("ndcg_5").alias("metric"), F.col("ndcg_5").alias("value")),
-        evl.pareto_frontier(m.filter(F.col("system").isin(CHAMPION, CHALLENGER)), system_latency(t)).select(
-            F.lit("frontier").alias("section"), "system", F.lit("all").alias("dimension"),
+        release.pareto_frontier(t.request_scores, t.request_spans).select(
+            F.lit("frontier").alias("section"), F.col("model_version").alias("system"), F.lit("all").alias("dimension"),
             F.lit("all").alias("segment"), F.lit("on_frontier").alias("metric"),
             F.col("on_frontier").cast("double").alias("value")),
     ]
@@ -167,8 +155,8 @@ def daily_monitoring(spark: SparkSession, root: str, start: _dt.date = _dt.date(
            .groupBy("order_date").agg(F.avg("total_amount").alias("aov")))
     acc = rail.filter(F.col("impression")).groupBy("order_date").agg(
         F.avg(as_int("add_to_cart")).alias("accept_rate"))
-    r = mo.request_latency(t.request_spans).filter(F.col("all_ok") & F.col("latency").isNotNull())
-    lat = exact_percentiles(r.withColumn("order_date", F.to_date("start_ts")), ["order_date"], "latency",
+    r = mo.request_latency(t.request_spans).filter(F.col("all_ok") & F.col("sequential_ms").isNotNull())
+    lat = exact_percentiles(r.withColumn("order_date", F.to_date("start_ts")), ["order_date"], "sequential_ms",
                             {"p95": 0.95, "p99": 0.99})
     days = drift.join(q, "order_date", "full").join(kl, "order_date", "full").join(biz, "order_date", "full") \
         .join(acc, "order_date", "full").join(lat, "order_date", "full")

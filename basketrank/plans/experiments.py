@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrank.operators import experiments as ab
+from basketrank.operators import release
 from basketrank.sources.tables import Tables
 
 
@@ -44,7 +45,8 @@ def refire_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shadow_gate(spark: SparkSession, root: str) -> DataFrame:
-    return ab.shadow_gate(Tables(spark, root).request_spans)
+    t = Tables(spark, root)
+    return release.shadow_gate(t.request_spans, t.request_scores)
 
 
 def rollout_report(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +63,9 @@ def rollout_report(spark: SparkSession, root: str) -> DataFrame:
                                      F.col("p_value").alias("value"), (F.col("p_value") < 0.05).alias("passed")),
         ab.guardrails(o).select(F.lit("guardrail").alias("section"), F.col("rule").alias("name"),
                                 F.col("delta").alias("value"), "passed"),
-        ab.shadow_gate(t.request_spans).select(F.lit("shadow").alias("section"), F.col("check").alias("name"),
-                                               "value", "passed"),
+        release.shadow_gate(t.request_spans, t.request_scores).select(
+            F.lit("shadow").alias("section"), F.col("metric").alias("name"), "value",
+            (F.col("result") == "pass").alias("passed")),
         ab.canary_gate(o).select(F.lit("canary").alias("section"), F.col("stage").alias("name"),
                                  F.lit(None).cast("double").alias("value"), "passed"),
         ab.revenue_uplift(o, t.food_orders).filter(F.col("arm") == "treatment").select(

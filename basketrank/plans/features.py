@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketrank.operators import history
 from basketrank.operators import matrix as mx
 from basketrank.operators import scoring as sc
-from basketrank.session import work_path
+from basketrank.session import checkpoint_root, work_path
 from basketrank.sources.tables import Tables
 
 
@@ -21,6 +22,18 @@ def training_matrix(t: Tables) -> DataFrame:
     return mx.assemble(rows, stats_of(t))
 
 
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Ranker features from earlier days only, written as a train, a validation and a test table."""
+    t = Tables(spark, root)
+    checkpoint_root(spark)
+    rows = history.point_in_time_features(t.rail_impressions, t.food_orders, t.order_lines).checkpoint()
+    base = work_path(spark, "point_in_time_features")
+    paths = [f"{base}/{split}" for split in ("train", "validation", "test")]
+    for path in paths:
+        rows.filter(F.col("split") == path.rsplit("/", 1)[1]).write.parquet(path)
+    return spark.read.parquet(*paths)
+
+
 def feature_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the matrices and write them partitioned by split; returns what was written."""
     t = Tables(spark, root)

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketrank.functions.common import test_rows
 from basketrank.operators import matrix as mx
 from basketrank.operators import models as ml
 from basketrank.operators import scoring as sc
+from basketrank.operators.saved_ranker import score_rows
 from basketrank.plans.features import training_matrix
 from basketrank.session import work_path
 from basketrank.sources.tables import Tables
@@ -125,3 +127,11 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
             ("item_vectors", True, loaded["item_vectors"] is not None, True, None, n_feat)]
     return spark.createDataFrame(rows, "artefact string, saved boolean, loaded boolean, stage_enabled boolean, "
                                        "max_score_diff double, n_features bigint")
+
+
+def saved_model_scores(spark: SparkSession, root: str, model_path: str) -> DataFrame:
+    """Test impressions scored by a ranker that was trained elsewhere and saved at ``model_path``."""
+    t = Tables(spark, root)
+    rows = test_rows(t.rail_impressions).select("interaction_id", "item_id", "position", "cart_size")
+    menu = t.menu_items.select("item_id", "price", "is_bestseller")
+    return score_rows(rows.join(menu, "item_id", "left"), model_path).select("interaction_id", "score")

@@ -81,7 +81,7 @@ def _request_shortlist(t: Tables) -> DataFrame:
 def boost_missing_components(spark: SparkSession, root: str) -> DataFrame:
     """Shortlisted candidates of each request with the boost for completing the meal."""
     b = dv.boost_missing_components(_request_shortlist(Tables(spark, root)))
-    return b.select("order_id", "item_id", "category", "score", "in_missing", "pmi_best", "boost", "boosted")
+    return b.select("order_id", "item_id", F.col("score").alias("base"), F.col("boosted").alias("score"))
 
 
 def model_reasons(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,8 @@ SCHEMAS: dict[str, T.StructType] = {
                                    ("dismissed", B), ("crashed", B)),
     "request_spans": _schema(("request_id", S), ("ts", TS), ("system", S), ("stage", S),
                              ("latency_ms", D), ("status", S)),
+    "request_scores": _schema(("request_id", S), ("item_id", S), ("system", S), ("model_version", S),
+                              ("score", D), ("accepted", B)),
     "item_stock": _schema(("item_id", S), ("restaurant_id", S), ("units_on_hand", I),
                           ("updated_at", TS)),
 }
