@@ -45,12 +45,12 @@ def daily_pairs(lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFra
     return pairs, items, dated.groupBy("order_date").agg(F.count(F.lit(1)).alias("n"))
 
 
-def pmi_before(keys: DataFrame, lines: DataFrame, orders: DataFrame, min_count: int = 3) -> DataFrame:
+def pmi_before(keys: DataFrame, daily: tuple[DataFrame, DataFrame, DataFrame], min_count: int = 3) -> DataFrame:
     """Signed base-2 PMI per (item_a, item_b, order_date) of ``keys``, from orders of earlier days.
 
-    Pairs seen together in fewer than ``min_count`` of them have no row.
+    ``daily`` comes from ``daily_pairs``. Pairs seen together in fewer than ``min_count`` of them have no row.
     """
-    pairs, items, total = daily_pairs(lines, orders)
+    pairs, items, total = daily
     both = totals_before(keys, pairs, ["item_a", "item_b"], {"n_ab": (F.sum, "n_ab", ALL_DAYS)}).filter(
         F.col("n_ab") >= min_count)
     each = both.select(F.explode(F.array("item_a", "item_b")).alias("item_id"), "order_date")
@@ -94,7 +94,7 @@ def point_in_time_features(rail: DataFrame, orders: DataFrame, lines: DataFrame)
                .join(distinct_rows(lines, ["item_id"]).withColumnRenamed("item_id", "item_a"), "order_id")
                .filter(F.col("position_in_cart") <= F.col("cart_size"))
                .select("interaction_id", "item_a", "item_b", "order_date"))
-    best = (in_cart.join(pmi_before(in_cart, lines, orders), ["item_a", "item_b", "order_date"], "left")
+    best = (in_cart.join(pmi_before(in_cart, daily_pairs(lines, orders)), ["item_a", "item_b", "order_date"], "left")
             .groupBy("interaction_id").agg(F.max(F.coalesce("pmi", F.lit(0.0))).alias("pmi")))
     joined = (used.join(users, ["user_id", "order_date"], "left").join(accepts, ["user_id", "order_date"], "left")
               .join(items, ["item_id", "order_date"], "left")

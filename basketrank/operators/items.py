@@ -33,13 +33,18 @@ from restaurants
 """
 
 
+def menu_stats(menu_items: DataFrame) -> DataFrame:
+    """Menu size, mean price and side, drink and dessert counts per restaurant."""
+    return menu_items.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("menu_size"), F.avg("price").alias("mean_price"),
+        *[F.count_if(F.col("category") == c).alias(f"n_{c}") for c in ("side", "drink", "dessert")])
+
+
 def restaurant_stats(restaurants: DataFrame, menu_items: DataFrame, orders: DataFrame,
                      as_of: _dt.date = C.TRAIN_END, months: float = 4.0) -> DataFrame:
     """Menu size, mean price, side/drink/dessert counts, train-period order value
     (350 if none) and monthly order volume (100 if none)."""
-    menu = menu_items.groupBy("restaurant_id").agg(
-        F.count(F.lit(1)).alias("menu_size"), F.avg("price").alias("mean_price"),
-        *[F.count_if(F.col("category") == c).alias(f"n_{c}") for c in ("side", "drink", "dessert")])
+    menu = menu_stats(menu_items)
     o = train_orders(orders, as_of).groupBy("restaurant_id").agg(
         F.avg("total_amount").alias("_aov"), F.count(F.lit(1)).alias("_n"))
     j = restaurants.select("restaurant_id").join(menu, "restaurant_id", "left").join(o, "restaurant_id", "left")

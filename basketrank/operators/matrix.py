@@ -3,8 +3,8 @@
 Both sides are first brought to one row shape (user, restaurant, candidate
 item, cart, context, fire, position), then the same joins and expressions
 add every feature group, so a live request gets exactly the columns the
-ranker was trained on. Statistics come from the train period only; a user's
-rail rates use strictly earlier days, so no row sees its own label.
+ranker was trained on. Orders and impressions count for a row only if they are
+dated before it, so no row sees its own label or anything later.
 
 Work that depends only on the cart (its prices, categories and text vector)
 is done once per distinct cart and joined back, and the candidate's pair
@@ -13,7 +13,6 @@ statistics are looked up per (cart item, candidate) with an equi-join.
 
 from __future__ import annotations
 
-import datetime as _dt
 import math
 from dataclasses import dataclass
 
@@ -21,10 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketrank import config as C
-from basketrank.functions.common import as_int, cart_items, distinct_rows, latest_checkouts, lit_date
+from basketrank.functions.common import as_int, cart_items, distinct_rows
 from basketrank.operators import baskets as ba
 from basketrank.operators import items as it
 from basketrank.operators import users as us
+from basketrank.operators.history import ALL_DAYS, daily_pairs, pmi_before, totals_before
 from basketrank.operators.retrieval import dot
 from basketrank.operators.slates import candidates, requests_from_checkouts
 from basketrank.operators.splits import split_of
@@ -41,53 +41,65 @@ def _slug(v: str) -> str:
 
 @dataclass
 class FeatureStats:
-    """Train-period statistics the matrix is built from."""
-    users: DataFrame
-    rail_daily: DataFrame
+    """What the matrix is built from: facts summed per entity and day, and fixed attributes."""
+    user_days: DataFrame
+    rail_days: DataFrame
+    restaurant_days: DataFrame
+    item_days: DataFrame
+    days: DataFrame
+    pairs: tuple[DataFrame, DataFrame, DataFrame]
+    diners: DataFrame
     restaurants: DataFrame
     items: DataFrame
-    templates: DataFrame
-    pmi: DataFrame
     vectors: DataFrame
 
 
 def fit_stats(diners: DataFrame, restaurants: DataFrame, menu_items: DataFrame, orders: DataFrame,
-              lines: DataFrame, rail: DataFrame, train_end: _dt.date = C.TRAIN_END) -> FeatureStats:
-    uf = us.user_features(diners, orders, lines, rail, restaurants, train_end).drop(
-        "rail_click_rate", "rail_accept_rate")
-    users = uf.select("user_id", *[F.col(c).cast("double").alias("user_" + c) for c in uf.columns if c != "user_id"])
-    daily = (distinct_rows(rail, ["user_id", "order_date", "click", "add_to_cart"]).filter(F.col("order_date") <= lit_date(train_end))
-             .groupBy("user_id", "order_date")
-             .agg(F.count(F.lit(1)).alias("_n"), F.sum(as_int("click")).alias("_c"),
-                  F.sum(as_int("add_to_cart")).alias("_a")))
-    ra = it.restaurant_attributes(restaurants)
-    rs = it.restaurant_stats(restaurants, menu_items, orders, train_end)
-    rest = ra.join(rs, "restaurant_id", "left").join(
-        restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id", "left")
-    rest = rest.select("restaurant_id", "cuisine_type",
-                       *[F.col(c).cast("double").alias("rest_" + c) for c in rest.columns
-                         if c not in ("restaurant_id", "cuisine_type")])
-    ia = it.item_attributes(menu_items)
-    idm = it.item_demand(menu_items, lines, orders, train_end)
-    pop = it.item_popularity(it.dated_lines(lines, orders, train_end))
-    base = menu_items.select("item_id", "category", F.col("price").alias("_price"),
-                             as_int("is_veg").alias("_veg"), as_int("is_bestseller").alias("_best"))
-    items = (base.join(ia, "item_id", "left").join(idm, "item_id", "left")
-             .join(pop.select("item_id", "popularity"), "item_id", "left"))
-    items = items.select(
-        "item_id", "category", F.col("_price").alias("price"), F.col("_veg").alias("is_veg"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias("item_" + c) for c in
-          ["_price", "_veg", "_best", *[f"cat_{x}" for x in C.CATEGORIES], "price_ratio", "price_bucket",
-           "n7", "n30", "velocity", "addon_share", "rank", "popularity"]])
-    items = items.withColumnsRenamed({"item__price": "item_price", "item__veg": "item_is_veg",
-                                      "item__best": "item_bestseller"})
-    tpl = ba.meal_templates(lines, orders, restaurants)
-    p = ba.pmi(lines, orders, train_end).select("item_a", "item_b", "pmi")
-    vec = it.tfidf_embeddings(menu_items)
+              lines: DataFrame, rail: DataFrame) -> FeatureStats:
+    """Daily sums of the whole history; ``assemble`` takes from them what lies before each row."""
+    count = F.count(F.lit(1))
+    bought = distinct_rows(orders, ["user_id", "restaurant_id", "order_date", "total_amount", "item_count",
+                                    "is_weekend", "mealtime"])
+    sold = it.dated_lines(lines, orders, None)
+    spent = [count.alias("n"), F.sum("total_amount").alias("amount"), F.sum("item_count").alias("n_items")]
+    user_days = (bought.join(restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id", "left")
+                 .groupBy("user_id", "order_date").agg(
+        *spent, F.sum(as_int("is_weekend")).alias("weekends"), F.max("order_date").alias("last"),
+        F.count("cuisine_type").alias("n_cuisine"),
+        *[F.count_if(F.col("mealtime") == p).alias(f"in_{p}") for p in C.MEAL_PERIODS],
+        *[F.count_if(F.col("cuisine_type") == c).alias(f"from_{_slug(c)}") for c in C.CUISINES]))
+    user_days = user_days.unionByName(sold.groupBy("user_id", "order_date").agg(
+        count.alias("n_lines"), F.count_if("is_addon").alias("addons"),
+        *[F.count_if(F.col("category") == c).alias(f"of_{c}") for c in C.CATEGORIES]), allowMissingColumns=True)
+    rail_days = (distinct_rows(rail, ["user_id", "order_date", "click", "add_to_cart"]).groupBy("user_id", "order_date")
+                 .agg(count.alias("shown"), F.sum(as_int("click")).alias("clicks"),
+                      F.sum(as_int("add_to_cart")).alias("accepts")))
+    item_days = sold.groupBy("item_id", "order_date").agg(
+        count.alias("n"), F.count_if("is_addon").alias("addons"), F.sum("quantity").alias("quantity"))
+    so_far = Window.partitionBy("item_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
+    best_seller = (item_days.select("order_date", F.sum("quantity").over(so_far).alias("q")).groupBy("order_date")
+                   .agg(F.max("q").alias("top_quantity")))
+    days = bought.groupBy("order_date").agg(*spent).unionByName(best_seller, allowMissingColumns=True)
+    known = (it.restaurant_attributes(restaurants).join(it.menu_stats(menu_items), "restaurant_id", "left"))
+    known = restaurants.select("restaurant_id", "cuisine_type").join(known.select(
+        "restaurant_id", *[F.col(c).cast("double").alias("rest_" + c) for c in known.columns if c != "restaurant_id"]),
+        "restaurant_id")
+    fixed = it.item_attributes(menu_items)
+    items = menu_items.select("item_id", "restaurant_id", "category", "price", as_int("is_veg").alias("is_veg"),
+                              F.col("price").cast("double").alias("item_price"),
+                              as_int("is_veg").cast("double").alias("item_is_veg"),
+                              as_int("is_bestseller").cast("double").alias("item_bestseller")).join(
+        fixed.select("item_id", *[F.col(c).cast("double").alias("item_" + c) for c in fixed.columns if c != "item_id"]),
+        "item_id")
     # Each table is read by several joins of the matrix; materialise it once in
     # the shared checkpoint folder so its lineage is computed a single time.
     checkpoint_root(diners.sparkSession)
-    return FeatureStats(*[df.checkpoint() for df in (users, daily, rest, items, tpl, p, vec)])
+    return FeatureStats(
+        *[df.checkpoint() for df in (user_days, rail_days, bought.groupBy("restaurant_id", "order_date").agg(*spent),
+                                     item_days, days)],
+        tuple(df.checkpoint() for df in daily_pairs(lines, orders)),
+        diners.select("user_id", as_int("is_veg_preference").cast("double").alias("_veg_user"), "signup_date"),
+        known, items.checkpoint(), it.tfidf_embeddings(menu_items).checkpoint())
 
 
 def rail_rows(rail: DataFrame) -> DataFrame:
@@ -116,18 +128,64 @@ def request_rows(checkouts: DataFrame, menu_items: DataFrame, diners: DataFrame,
         "fire_sequence", F.lit(position).alias("position"))
 
 
-def _rail_rates_asof(rows: DataFrame, daily: DataFrame) -> DataFrame:
-    """(user_id, order_date, click, accept) from the user's rail rows on earlier days only."""
-    keys = rows.select("user_id", "order_date").distinct()
-    u = (keys.select("user_id", "order_date", *[F.lit(None).cast("long").alias(c) for c in ("_n", "_c", "_a")],
-                     F.lit(0).alias("_k"))
-         .unionByName(daily.select("user_id", "order_date", "_n", "_c", "_a", F.lit(1).alias("_k"))))
-    w = Window.partitionBy("user_id").orderBy("order_date", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    u = u.withColumns({c + "s": F.sum(c).over(w) for c in ("_n", "_c", "_a")}).filter(F.col("_k") == 0)
-    has = F.coalesce(F.col("_ns"), F.lit(0)) > 0
-    return u.select("user_id", "order_date",
-                    F.when(has, F.col("_cs") / F.col("_ns")).otherwise(C.DEFAULT_CLICK_RATE).alias("user_rail_click"),
-                    F.when(has, F.col("_as") / F.col("_ns")).otherwise(C.DEFAULT_ACCEPT_RATE).alias("user_rail_accept"))
+def _sums_before(rows: DataFrame, days: DataFrame, by: list[str], **more) -> DataFrame:
+    """Totals before each row's date of every count in ``days``, and those in ``more``."""
+    columns = [c for c in days.columns if c not in (*by, "order_date", "last", "top_quantity")]
+    return totals_before(rows, days, by, {c: (F.sum, c, ALL_DAYS) for c in columns} | more)
+
+
+def _share(part: str, whole: str) -> Column:
+    return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+
+
+def _user_table(rows: DataFrame, stats: FeatureStats) -> DataFrame:
+    """(user_id, order_date) with the user's orders and rail behaviour of earlier days; null without any."""
+    u = _sums_before(rows, stats.user_days, ["user_id"], freq_30=(F.sum, "n", 30), freq_90=(F.sum, "n", 90),
+                     last=(F.max, "last", ALL_DAYS))
+    everyone = _sums_before(rows, stats.days, []).select("order_date", (
+        F.col("amount") / F.greatest(F.col("n_items"), F.col("n"))).alias("_item_value"))
+    shown = _sums_before(rows, stats.rail_days, ["user_id"])
+    u = (u.join(everyone, "order_date", "left").join(shown, ["user_id", "order_date"], "left")
+         .join(stats.diners, "user_id", "left").withColumn("_recency", F.datediff("order_date", "last")))
+    has = F.col("n") > 0
+    return u.select(
+        "user_id", "order_date", *[c.cast("double").alias("user_" + name) for name, c in {
+            "n_orders": F.col("n"), "freq_30": F.col("freq_30"), "freq_90": F.col("freq_90"),
+            "recency_days": F.col("_recency"), "aov": _share("amount", "n"), "mean_items": _share("n_items", "n"),
+            "weekend_share": _share("weekends", "n"), "addon_share": _share("addons", "n_lines"),
+            "sensitivity": _share("amount", "n") / F.col("_item_value"),
+            "coverage": F.when(has, sum((as_int(F.col(f"in_{p}") > 0) for p in C.MEAL_PERIODS), F.lit(0))
+                               / len(C.MEAL_PERIODS)),
+            "segment": F.when(has, us.rfm_code(F.col("n"), F.col("_recency"))),
+            "cold_start_flag": F.when(has, as_int(F.col("n") < 3)), "veg_ratio": F.when(has, F.col("_veg_user")),
+            "tenure_days": F.when(has, F.datediff("order_date", "signup_date")),
+            "rail_click": _share("clicks", "shown"), "rail_accept": _share("accepts", "shown"),
+            **{f"share_{p}": _share(f"in_{p}", "n") for p in C.MEAL_PERIODS},
+            **{f"cuisine_{_slug(c)}": _share(f"from_{_slug(c)}", "n_cuisine") for c in C.CUISINES},
+            **{f"share_{c}": _share(f"of_{c}", "n_lines") for c in C.CATEGORIES}}.items()])
+
+
+def _restaurant_table(rows: DataFrame, stats: FeatureStats) -> DataFrame:
+    """(restaurant_id, order_date) with the mean value of earlier orders and the last month's volume."""
+    r = _sums_before(rows, stats.restaurant_days, ["restaurant_id"], month=(F.sum, "n", 30))
+    return r.select("restaurant_id", "order_date", F.coalesce(_share("amount", "n"), F.lit(C.DEFAULT_AOV)).alias("rest_aov"),
+                    F.coalesce(F.col("month").cast("double"), F.lit(0.0)).alias("rest_monthly_orders"))
+
+
+def _demand_table(rows: DataFrame, stats: FeatureStats) -> DataFrame:
+    """(item_id, order_date) with earlier demand, for the whole menu of every restaurant and day in ``rows``."""
+    menus = rows.select("restaurant_id", "order_date").distinct().join(
+        stats.items.select("restaurant_id", "item_id"), "restaurant_id")
+    d = _sums_before(menus, stats.item_days, ["item_id"], n7=(F.sum, "n", 7), n30=(F.sum, "n", 30))
+    top = totals_before(rows, stats.days, [], {"_top": (F.max, "top_quantity", ALL_DAYS)})
+    d = menus.join(d.fillna(0, ["n7", "n30", "quantity"]), ["item_id", "order_date"]).join(top, "order_date")
+    w = Window.partitionBy("restaurant_id", "order_date", F.col("n30") > 0).orderBy(F.col("n30").desc(), "item_id")
+    return d.select(
+        "item_id", "order_date", *[c.cast("double").alias("item_" + name) for name, c in {
+            "n7": F.col("n7"), "n30": F.col("n30"), "velocity": 4.3 * F.col("n7") / F.greatest(F.col("n30"), F.lit(1)),
+            "addon_share": F.coalesce(_share("addons", "n"), F.lit(C.DEFAULT_ADDON_RATE)),
+            "rank": F.when(F.col("n30") > 0, F.row_number().over(w)).otherwise(999),
+            "popularity": F.coalesce(_share("quantity", "_top"), F.lit(0.0))}.items()])
 
 
 def _cart_table(rows: DataFrame, stats: FeatureStats, dim: int = 50) -> DataFrame:
@@ -152,8 +210,9 @@ def _cart_table(rows: DataFrame, stats: FeatureStats, dim: int = 50) -> DataFram
 
 def _pair_table(rows: DataFrame, stats: FeatureStats) -> DataFrame:
     """Per row: best, mean and lowest signed PMI of the candidate with the cart items (missing pairs 0)."""
-    e = rows.select("row_id", "item_id", F.explode(F.array_distinct("cart")).alias("item_a"))
-    j = e.join(stats.pmi.withColumnRenamed("item_b", "item_id"), ["item_a", "item_id"], "left")
+    pairs = rows.select("row_id", "order_date", F.col("item_id").alias("item_b"),
+                        F.explode(F.array_distinct("cart")).alias("item_a"))
+    j = pairs.join(pmi_before(pairs, stats.pairs), ["item_a", "item_b", "order_date"], "left")
     v = F.coalesce("pmi", F.lit(0.0))
     return j.groupBy("row_id").agg(F.max(v).alias("pmi_max"), F.avg(v).alias("pmi_mean"), F.min(v).alias("pmi_min"))
 
@@ -161,14 +220,17 @@ def _pair_table(rows: DataFrame, stats: FeatureStats) -> DataFrame:
 def assemble(rows: DataFrame, stats: FeatureStats) -> DataFrame:
     """Every feature group for rows in the common shape; missing values become defaults or 0."""
     rows = rows.withColumn("_ck", F.array_join("cart", "|"))
-    j = (rows.join(stats.users, "user_id", "left")
-         .join(_rail_rates_asof(rows, stats.rail_daily), ["user_id", "order_date"], "left")
+    # Templates are the fixed ones of each cuisine: learned ones would know later orders.
+    templates = ba.default_templates(rows.sparkSession).select("cuisine_type", F.col("default").alias("_req"))
+    j = (rows.join(_user_table(rows, stats), ["user_id", "order_date"], "left")
          .join(stats.restaurants, "restaurant_id", "left")
-         .join(stats.items.drop("price", "is_veg"), "item_id", "left")
+         .join(_restaurant_table(rows, stats), ["restaurant_id", "order_date"], "left")
+         .join(stats.items.drop("price", "is_veg", "restaurant_id"), "item_id", "left")
+         .join(_demand_table(rows, stats), ["item_id", "order_date"], "left")
          .join(_cart_table(rows, stats), "_ck", "left")
          .join(_pair_table(rows, stats), "row_id", "left")
          .join(stats.vectors.select("item_id", F.col("vec").alias("_ivec")), "item_id", "left")
-         .join(stats.templates.select("cuisine_type", F.col("required").alias("_req")), "cuisine_type", "left"))
+         .join(templates, "cuisine_type", "left"))
     user_defaults = {
         "user_n_orders": 0.0, "user_freq_30": 0.0, "user_freq_90": 0.0, "user_recency_days": float(C.DEFAULT_RECENCY),
         "user_aov": C.DEFAULT_AOV, "user_mean_items": C.DEFAULT_BASKET, "user_weekend_share": C.DEFAULT_WEEKEND_SHARE,
