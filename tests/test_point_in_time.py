@@ -9,13 +9,12 @@ from basketrank.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_root
 
-DAY = "2025-03-01"
-
 
 def test_later_data_changes_no_feature(spark):
     t = Tables(spark, data_root("sf0.001"))
-    rows = matrix.rail_rows(t.rail_impressions).filter(F.col("order_date") == DAY)
-    earlier = F.col("order_date") < DAY
+    busiest = t.rail_impressions.groupBy("order_date").count().orderBy(F.desc("count"), "order_date").first()
+    rows = matrix.rail_rows(t.rail_impressions).filter(F.col("order_date") == busiest["order_date"])
+    earlier = F.col("order_date") < busiest["order_date"]
 
     def features(orders, rail):
         stats = matrix.fit_stats(t.diners, t.restaurants, t.menu_items, orders, t.order_lines, rail)
