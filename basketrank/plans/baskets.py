@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketrank.operators import baskets as ba
 from basketrank.operators import features as fe
 from basketrank.operators import items as it
+from basketrank.operators import similarity
 from basketrank.sources.tables import Tables
 
 
@@ -82,3 +83,9 @@ def price_features(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     return fe.standardize(Tables(spark, root).food_orders)
+
+
+def cart_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """How like the shown item is to the items in the cart, for every rail impression."""
+    t = Tables(spark, root)
+    return similarity.cart_similarity(t.rail_impressions, t.order_lines, t.menu_items, it.tfidf_embeddings(t.menu_items))

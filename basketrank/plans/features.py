@@ -82,7 +82,7 @@ def entity_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Serving snapshots from the training matrix: one row per user, restaurant
     and item with its feature values (first non-null, else 0), and per-city
     means of the user features for users without history."""
-    m = training_matrix(Tables(spark, root))
+    m = training_matrix(Tables(spark, root)).checkpoint()  # read by each of the four snapshots
     return mx_snapshots(m)
 
 

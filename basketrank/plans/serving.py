@@ -3,6 +3,10 @@ plus the end-to-end two-stage training run."""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +22,8 @@ from basketrank.operators import retrieval as rt
 from basketrank.operators import slates as sl
 from basketrank.operators.evaluation import system_metrics, to_long
 from basketrank.plans.features import stats_of
-from basketrank.plans.models import SHORTLIST, first_stage, shortlisted
-from basketrank.plans.slates import heuristic_slate_full
+from basketrank.plans.models import SHORTLIST, first_stage, shortlisted, stored_matrix
+from basketrank.plans.slates import capped_requests, heuristic_slate_full
 from basketrank.session import work_path
 from basketrank.sources.tables import Tables
 
@@ -85,75 +89,105 @@ def boost_missing_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_reasons(spark: SparkSession, root: str) -> DataFrame:
-    """A reason for every heuristic-slate item from its strongest feature."""
+    """A reason for every heuristic-slate item from its strongest feature, weighted by the first stage's importances."""
     t = Tables(spark, root)
-    slate = heuristic_slate_full(t).select("order_id", "rank", "item_id")
+    slate = heuristic_slate_full(t).select("order_id", "rank", "item_id").checkpoint()
     rows = mx.request_rows(t.checkouts, t.menu_items, t.diners)
-    feats = mx.assemble(rows.join(slate, ["order_id", "item_id"], "left_semi"), stats_of(t))
-    r = dv.model_reasons(feats)
+    feats = mx.assemble(rows.join(slate, ["order_id", "item_id"], "left_semi"), stats_of(t)).checkpoint()
+    model, _, cols = first_stage(spark, t)
+    r = dv.model_reasons(feats, importances(model, cols))
     return slate.join(r.select("order_id", "item_id", "reason_feature", "reason_scope", "reason"),
                       ["order_id", "item_id"]).select("order_id", "rank", "item_id", "reason_scope",
                                                       "reason_feature", "reason")
 
 
-def fallback_chain(spark: SparkSession, root: str) -> DataFrame:
-    """Per request, the first non-empty slate of: diversified heuristic, heuristic,
-    PMI and popularity tiers (the heuristic stands in for the learned stages
-    when no model is loaded), with the tier used."""
-    t = Tables(spark, root)
-    req, cands = sl_capped(t)
-    heur = heuristic_slate_full(t)
-    vec = it.tfidf_embeddings(t.menu_items).select("item_id", "vec")
-    div = dv.mmr_rerank(heur.select("order_id", "item_id", "score", "category").join(vec, "item_id", "left"),
-                        sl.fatigue_state(req)).select("order_id", "rank", "item_id",
-                                                       F.col("mmr_score").alias("score"))
-    tiers = [("diversified", div), ("heuristic", heur.select("order_id", "rank", "item_id", "score")),
-             ("pmi", sl.pmi_slate(cands, req, ba.positive_pmi(t.order_lines))),
-             ("popularity", sl.popularity_slate(cands, it.item_popularity(t.order_lines)))]
-    return dv.fallback_chain(req, tiers)
+def importances(model, cols: list[str]) -> dict[str, float]:
+    return dict(zip(cols, map(float, model.featureImportances.toArray())))
 
 
-def sl_capped(t: Tables):
-    req = sl.requests_from_checkouts(t.checkouts)
-    cands = sl.capped_candidates(sl.candidates(req, t.menu_items, t.diners), sl.fatigue_state(req))
-    return req, cands
+RANKERS = {"l1": GBTClassificationModel, "l2": PipelineModel}
+# Slate tiers, best first, with the saved models that each needs.
+TIERS = {"full": {"l1", "l2"}, "first_stage": {"l1"}, "pmi": set(), "popularity": set()}
+# States of the model store, with the models that it lacks.
+STORES = {"all": set(), "first": {"l2"}, "none": {"l1", "l2"}}
 
 
-def serving_cascade(spark: SparkSession, root: str) -> DataFrame:
-    """The full cascade for every live request: candidates, features, first-stage
-    score, top 30, second-stage score (first stage where it is flat), boost for
-    missing meal components, diversity re-ranking with fatigue, reasons, and the
-    PMI and popularity tiers for requests the models cannot serve."""
-    t = Tables(spark, root)
+def save_rankers(spark: SparkSession, t: Tables) -> str:
+    """Train both ranking stages and save them; returns their folder."""
     model, m, cols = first_stage(spark, t)
     l2 = ml.fit_reranker(shortlisted(model, m, cols).filter(F.col("split") == "train"), cols)
-    req, cands = sl_capped(t)
+    path = work_path(spark, "rankers")
+    ml.save_models(path, {"l1": model, "l2": l2}, cols)
+    return path
+
+
+def scored_candidates(t: Tables, req: DataFrame, cands: DataFrame, models: dict, cols: list[str]) -> DataFrame:
+    """Each request's top 30 candidates by first-stage score, with their features and what re-ranking needs."""
     rows = mx.request_rows(t.checkouts, t.menu_items, t.diners).join(
         cands.select("order_id", "item_id"), ["order_id", "item_id"], "left_semi")
-    feats = mx.assemble(rows, stats_of(t))
-    s1 = ml.predict(model, feats, cols, "l1_score")
+    scored = ml.predict(models["l1"], mx.assemble(rows, stats_of(t)), cols, "l1_score")
     w = Window.partitionBy("order_id").orderBy(F.col("l1_score").desc(), "item_id")
-    short = s1.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= SHORTLIST).drop("_r")
-    s2 = dv.select_ranking_score(ml.rerank(l2, short, cols))
+    short = scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= SHORTLIST).drop("_r").checkpoint()
     tpl = ba.meal_templates(t.order_lines, t.food_orders, t.restaurants)
-    comp = fe.meal_completeness(t.checkouts, t.restaurants, tpl).select("order_id", "missing")
-    menu = t.menu_items.select("item_id", "category")
-    pm = sl.cart_pmi(s2.select("order_id", "item_id"), req, ba.positive_pmi(t.order_lines)).select(
-        "order_id", "item_id", "pmi_best")
-    b = dv.boost_missing_components(
-        s2.select("order_id", "item_id", "score").join(menu, "item_id", "left")
-        .join(comp, "order_id", "left").join(pm, ["order_id", "item_id"], "left"))
-    vec = it.tfidf_embeddings(t.menu_items).select("item_id", "vec")
-    div = dv.mmr_rerank(b.select("order_id", "item_id", F.col("boosted").alias("score"), "category")
-                        .join(vec, "item_id", "left"), sl.fatigue_state(req))
-    reasons = dv.model_reasons(feats).select("order_id", "item_id", "reason")
-    full = div.join(reasons, ["order_id", "item_id"], "left").select(
-        "order_id", "rank", "item_id", F.col("mmr_score").alias("score"), "reason")
-    tiers = [("cascade", full.drop("reason")),
-             ("pmi", sl.pmi_slate(cands, req, ba.positive_pmi(t.order_lines))),
-             ("popularity", sl.popularity_slate(cands, it.item_popularity(t.order_lines)))]
-    chain = dv.fallback_chain(req, tiers)
-    return chain.join(full.select("order_id", "item_id", "reason"), ["order_id", "item_id"], "left").select(
+    missing = fe.request_completeness(req, t.restaurants, tpl).select("order_id", "missing")
+    partners = sl.cart_pmi(short, req, ba.positive_pmi(t.order_lines)).select("order_id", "item_id", "pmi_best")
+    return (short.join(t.menu_items.select("item_id", "category"), "item_id", "left").join(missing, "order_id", "left")
+            .join(partners, ["order_id", "item_id"], "left")
+            .join(it.tfidf_embeddings(t.menu_items).select("item_id", "vec"), "item_id", "left").checkpoint())
+
+
+def tier_slates(t: Tables, models: dict) -> tuple[DataFrame, dict[str, DataFrame], DataFrame | None]:
+    """The live requests, a slate per request from each tier that ``models`` can serve, and reasons.
+
+    Model tiers boost items that complete the meal and re-rank for diversity. Without
+    a first stage there are neither model tiers nor reasons.
+    """
+    req, cands = capped_requests(t)
+    cands = cands.checkpoint()
+    slates, reasons = {}, None
+    if models["l1"] is not None:
+        cols = [r["feature"] for r in models["features"].orderBy("idx").collect()]
+        short = scored_candidates(t, req, cands, models, cols)
+        reasons = dv.model_reasons(short, importances(models["l1"], cols)).select("order_id", "item_id", "reason")
+        by_tier = {"first_stage": short.withColumn("score", F.col("l1_score"))}
+        if models["l2"] is not None:
+            by_tier["full"] = dv.select_ranking_score(ml.rerank(models["l2"], short, cols))
+        for tier, scored in by_tier.items():
+            boosted = dv.boost_missing_components(scored).select(
+                "order_id", "item_id", F.col("boosted").alias("score"), "category", "vec")
+            slates[tier] = dv.mmr_rerank(boosted, sl.fatigue_state(req)).select(
+                "order_id", "rank", "item_id", F.col("mmr_score").alias("score")).checkpoint()
+    slates["pmi"] = sl.pmi_slate(cands, req, ba.positive_pmi(t.order_lines)).checkpoint()
+    slates["popularity"] = sl.popularity_slate(cands, it.item_popularity(t.order_lines)).checkpoint()
+    return req, slates, reasons
+
+
+def usable_tiers(slates: dict[str, DataFrame], lacking: set[str]) -> list[tuple[str, DataFrame]]:
+    """The tiers, best first, that need none of the models ``lacking``."""
+    return [(tier, slates[tier]) for tier, needs in TIERS.items() if tier in slates and not needs & lacking]
+
+
+def fallback_chain(spark: SparkSession, root: str) -> DataFrame:
+    """The slate of every live request and the tier that gave it, for each state of the model store:
+    with both ranking stages, with the first only, and with none."""
+    t = Tables(spark, root)
+    req, slates, _ = tier_slates(t, ml.load_models(save_rankers(spark, t), RANKERS))
+    chains = [dv.fallback_chain(req, usable_tiers(slates, lacking)).withColumn("store", F.lit(store))
+              for store, lacking in STORES.items()]
+    ranked = F.collect_list(F.when(F.col("item_id").isNotNull(), F.struct("rank", "item_id")))
+    return reduce(DataFrame.unionByName, chains).groupBy("store", "order_id", "tier").agg(
+        F.array_sort(ranked)["item_id"].alias("slate"))
+
+
+def serving_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """The slate of every live request from the best tier that has one: both ranking stages, the first
+    stage, PMI, then popularity. Each item has a reason."""
+    t = Tables(spark, root)
+    req, slates, reasons = tier_slates(t, ml.load_models(save_rankers(spark, t), RANKERS))
+    chain = dv.fallback_chain(req, usable_tiers(slates, set()))
+    chain = (chain.withColumn("reason", F.lit(None).cast("string")) if reasons is None
+             else chain.join(reasons, ["order_id", "item_id"], "left"))
+    return chain.select(
         "order_id", "rank", "item_id", "score", "tier",
         F.coalesce("reason", F.when(F.col("item_id").isNotNull(), F.lit("Popular add-on"))).alias("reason"))
 
@@ -164,15 +198,17 @@ def ranker_training(spark: SparkSession, root: str) -> DataFrame:
     signals, the 30-row shortlist, the second stage, and diversity re-ranking.
     Models are saved to the shared work folder."""
     t = Tables(spark, root)
-    model, m, cols = first_stage(spark, t)
+    m, cols = stored_matrix(spark, t)
     qv, iv = rt.fit_retrieval(t.rail_impressions, t.menu_items)
     trans = rt.transitions(t.order_lines, t.food_orders)
-    rail = distinct_rows(t.rail_impressions, ["cart_state"]).select(F.col("interaction_id").alias("row_id"), "cart_state")
+    rail = distinct_rows(t.rail_impressions, ["cart_state", "item_id"]).select(
+        F.col("interaction_id").alias("row_id"), "cart_state", "item_id")
     carts = rail.select("row_id", F.explode(F.split("cart_state", r"\|")).alias("item_a"))
     ret = (carts.join(qv.select(F.col("item_id").alias("item_a"), F.col("vec").alias("_q")), "item_a")
            .groupBy("row_id").agg(F.collect_list("_q").alias("_qs")))
-    seq = (rail.select("row_id", F.element_at(F.split("cart_state", r"\|"), -1).alias("a"))
-           .join(trans, "a").select("row_id", F.col("b").alias("item_id"), F.col("p").alias("sig_sequence")))
+    seq = (rail.select("row_id", "item_id", F.element_at(F.split("cart_state", r"\|"), -1).alias("a"))
+           .join(trans.withColumnRenamed("b", "item_id"), ["a", "item_id"])
+           .select("row_id", "item_id", F.col("p").alias("sig_sequence")))
     dim = 64
     zeros = F.array_repeat(F.lit(0.0), dim)
     qmean = F.aggregate("_qs", zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))

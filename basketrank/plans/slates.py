@@ -27,7 +27,8 @@ def fatigue_state(spark: SparkSession, root: str) -> DataFrame:
     return sl.fatigue_state(_requests(Tables(spark, root)))
 
 
-def _capped(t: Tables) -> tuple[DataFrame, DataFrame]:
+def capped_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The live requests, and their candidates without items shown too often that day."""
     # Candidates, fatigue state, completeness and PMI all read the requests:
     # materialise them once in the shared checkpoint folder.
     checkpoint_root(t.spark)
@@ -37,7 +38,7 @@ def _capped(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def heuristic_slate_full(t: Tables) -> DataFrame:
-    req, cands = _capped(t)
+    req, cands = capped_requests(t)
     tpl = ba.meal_templates(t.order_lines, t.food_orders, t.restaurants)
     comp = fe.request_completeness(req, t.restaurants, tpl)
     return sl.heuristic_slate(cands, req, ba.positive_pmi(t.order_lines), it.item_popularity(t.order_lines), comp)
@@ -64,13 +65,13 @@ def addon_slates(spark: SparkSession, root: str) -> DataFrame:
 
 def pmi_slate(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    req, cands = _capped(t)
+    req, cands = capped_requests(t)
     return sl.pmi_slate(cands, req, ba.positive_pmi(t.order_lines))
 
 
 def popularity_slate(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    _, cands = _capped(t)
+    _, cands = capped_requests(t)
     return sl.popularity_slate(cands, it.item_popularity(t.order_lines))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from basketrank.operators import diversity as dv
 from basketrank.plans import serving, slates
+from tests.conftest import data_root
 
 
 def item(i, score, cat, vec=None):
@@ -69,6 +70,25 @@ def test_mmr_rerank_ranks_are_dense(spark, root):
     assert g.filter(F.col("mx") != F.col("n")).count() == 0
 
 
-def test_fallback_chain_uses_one_tier_per_request(spark, root):
-    r = serving.fallback_chain(spark, root)
-    assert r.groupBy("order_id").agg(F.count_distinct("tier").alias("t")).filter(F.col("t") > 1).count() == 0
+def test_fallback_chain_takes_the_next_tier_when_models_are_missing(spark):
+    root = data_root("sf0.001")
+    chain = serving.fallback_chain(spark, root).checkpoint()
+    found = {(r["store"], r["order_id"]): (r["tier"], r["slate"]) for r in chain.collect()}
+    orders = {o for _, o in found}
+    assert len(found) == 3 * len(orders) == chain.count()
+    allowed = {}
+    for r in slates.candidates(spark, root).collect():
+        allowed.setdefault(r["order_id"], set()).add(r["item_id"])
+
+    def ranked(table):
+        rows = table.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("rank", "item_id"))).alias("s"))
+        return {r["order_id"]: [x["item_id"] for x in r["s"]] for r in rows.collect()}
+    pmi, popular = ranked(slates.pmi_slate(spark, root)), ranked(slates.popularity_slate(spark, root))
+    assert pmi and popular
+    for order in orders:
+        plain = ("pmi", pmi[order]) if order in pmi else ("popularity", popular[order]) if order in popular else None
+        assert found["none", order] == (plain or ("no_candidates", []))
+        for store, tier in (("all", "full"), ("first", "first_stage")):
+            used, slate = found[store, order]
+            assert used == (tier if order in popular else "no_candidates")
+            assert len(slate) == len(set(slate)) <= 10 and set(slate) <= allowed.get(order, set())
