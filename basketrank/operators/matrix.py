@@ -219,7 +219,7 @@ def _pair_table(rows: DataFrame, stats: FeatureStats) -> DataFrame:
 
 def assemble(rows: DataFrame, stats: FeatureStats) -> DataFrame:
     """Every feature group for rows in the common shape; missing values become defaults or 0."""
-    rows = rows.withColumn("_ck", F.array_join("cart", "|"))
+    rows = rows.withColumn("_ck", F.array_join("cart", "|")).checkpoint()  # read by every table joined below
     # Templates are the fixed ones of each cuisine: learned ones would know later orders.
     templates = ba.default_templates(rows.sparkSession).select("cuisine_type", F.col("default").alias("_req"))
     j = (rows.join(_user_table(rows, stats), ["user_id", "order_date"], "left")
