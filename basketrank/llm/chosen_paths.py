@@ -111,7 +111,9 @@ def _sets(docs: DataFrame, slots: int) -> DataFrame:
 def _buckets(classes: DataFrame, runs: int) -> DataFrame:
     """(class, bucket, members) of all buckets with at least two classes.
 
-    Similar texts meet many times; of buckets with the same members one is kept.
+    Similar texts meet many times; of buckets with the same members that are
+    compared one is kept. Those to be split again draw other tokens in each run,
+    so there one of each run is kept.
     """
     spark = classes.sparkSession
 
@@ -123,20 +125,23 @@ def _buckets(classes: DataFrame, runs: int) -> DataFrame:
                 .withColumn("bucket", F.xxhash64("bucket", "token")).drop("token"))
 
     rows = classes.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1)))).select(
-        "class", F.col("run").cast("long").alias("bucket"),
+        "class", "run", F.col("run").cast("long").alias("bucket"),
         F.expr(f"filter(tokens, x -> shiftright(x, 32) div {LEVELS} = run)").alias("tokens"))
     rows, done = longer(longer(rows, 0), 1).withColumn("tokens", F.filter("tokens", of(2))), []
     for level in range(1, LEVELS):
+        last = level == LEVELS - 1
+        compared = F.lit(last) | (F.col("members") <= SPLIT_ABOVE)
         sizes = rows.groupBy("bucket").agg(
-            F.count("*").alias("members"), F.bit_xor("class").alias("a"), F.bit_xor(F.xxhash64("class")).alias("b")
-        ).filter("members > 1").groupBy("members", "a", "b").agg(F.min("bucket").alias("bucket")).drop("a", "b")
+            F.count("*").alias("members"), F.bit_xor("class").alias("a"), F.bit_xor(F.xxhash64("class")).alias("b"),
+            F.min("run").alias("run")
+        ).filter("members > 1").groupBy("members", "a", "b", F.when(~compared, F.col("run")).alias("split")).agg(
+            F.min("bucket").alias("bucket")).drop("a", "b", "split")
         path = work_path(spark, "buckets")
         rows.join(sizes, "bucket").write.parquet(path)
         rows = spark.read.parquet(path)
-        last = level == LEVELS - 1
-        done.append((rows if last else rows.filter(F.col("members") <= SPLIT_ABOVE)).select("class", "bucket", "members"))
+        done.append(rows.filter(compared).select("class", "bucket", "members"))
         if not last:
-            rows = longer(rows.filter(F.col("members") > SPLIT_ABOVE).drop("members"), level + 1)
+            rows = longer(rows.filter(~compared).drop("members"), level + 1)
     return done[0].unionByName(done[1])
 
 

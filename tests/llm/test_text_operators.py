@@ -141,6 +141,15 @@ def test_near_duplicates_equal_brute_force(spark):
         assert r["copies"] == (sets.count(sets[i]) if texts[i] else 1)
 
 
+def test_large_groups_of_one_template_stay_whole(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    forms = [sentence(words, 60, rng).split() for _ in range(20)]
+    texts = [" ".join([*form[:30], f"name{i}", *form[31:]]) for form in forms for i in range(chosen_paths.SPLIT_ABOVE + 10)]
+    groups = chosen_paths.near_duplicates(table(spark, texts), recall=0.9999).groupBy("group_id").count().collect()
+    assert sorted(tuple(r) for r in groups) == [(i, len(texts) // 20) for i in range(0, len(texts), len(texts) // 20)]
+
+
 def test_sketches_recover_changed_lines(spark):
     lines = [str(i) for i in range(60)]
     cases = [("a\nb", "a\nc"), (None, ""), ("same", "same"), ("\n".join(lines), "\n".join(lines[:50] + ["new"])),
