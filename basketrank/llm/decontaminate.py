@@ -73,20 +73,19 @@ class Matcher:
 
     def find(self, text: str | None) -> list[dict]:
         """Matches of whole items, one for each place in the text."""
-        text, found, done = plain(text), [], {}
+        text, found, done, checked = plain(text), [], {}, set()
         for end, places in self.automaton.iter(text):
             for number, last in places:
                 item_id, item, errors = self.items[number]
-                start = end - last
-                if start <= done.get(number, -1):
-                    continue  # checked with an earlier piece
+                start = end - last  # below 0 if the text lacks the item's first letters
+                if (number, start) in checked or number in done and start <= done[number]:
+                    continue  # checked with an earlier piece, or part of the last match
+                checked.add((number, start))
                 low = max(0, start - errors)
                 distance, stop = best_match(item, text[low:start + len(item) + errors])
                 if distance <= errors:
                     found.append({"item_id": item_id, "start": max(0, low + stop - len(item)), "distance": distance})
                     done[number] = start + len(item) // 2
-                else:
-                    done[number] = start
         return found
 
 

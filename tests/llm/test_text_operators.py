@@ -191,6 +191,22 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_item_without_its_first_letters_is_found_at_the_start():
+    rng = random.Random(6)
+    item = " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(20))
+    matcher = decontaminate.Matcher([(7, item)], 0.05)
+    for cut in range(6):
+        assert [(m["start"], m["distance"]) for m in matcher.find(item[cut:] + " and more")] == [(0, cut)]
+
+
+def test_item_with_a_repeated_piece_is_found():
+    rng = random.Random(7)
+    parts = ["".join(rng.choice("abcdefgh") for _ in range(20)) for _ in range(3)]
+    item = parts[0] + parts[1] + parts[0] + parts[2]  # four pieces, the first and third alike
+    text = "before " + "x" + item[1:30] + "x" + item[31:]
+    assert [m["distance"] for m in decontaminate.Matcher([(7, item)], 0.04).find(text)] == [2]
+
+
 def test_quality_rejects_noise_and_keeps_clean_text(spark):
     rng = random.Random(4)
     words = ["river", "stone", "garden", "winter", "letter", "window"]
