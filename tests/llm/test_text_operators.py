@@ -9,12 +9,15 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from basketrank.llm import (bloom_lm, chosen_paths, decontaminate, kneser_ney, language_id, main_text,
                             paragraph_sketch, piece_codec, reply_trees, ring_shards)
+from basketrank.llm.words import WordHasher
 
 ODD = [None, "", " ", "one", "ONE", "two words", "é\x00▁  \t\n", "a " * 3000, "x" * 5000]
 
@@ -54,6 +57,31 @@ def test_filter_reads_counts_back():
     assert (plan.counts(keys) >= low).all() and (plan.counts(keys) < 2 * low).mean() > 0.8
 
 
+def test_rare_counts_stay_in_a_filter_of_many_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = table(spark, [sentence([f"w{i}" for i in range(300)], 100, rng) for _ in range(60)] * 2)
+    scores = []
+    for size in (96, 0.001):
+        monkeypatch.setattr(bloom_lm, "BLOCK_MB", size)
+        rows = bloom_lm.score_texts(docs, F.col("doc_id") % 7 > 0).collect()
+        scores.append({r["doc_id"]: r["score"] for r in rows})
+    assert bloom_lm._plan(1000, 6000, 1).blocks > 3
+    # a filter may read a count too high, at other keys for each layout, which evens out over all texts
+    assert sum(scores[1].values()) == pytest.approx(sum(scores[0].values()), rel=0.02)
+
+
+def test_no_count_is_lost_in_a_filter_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(bloom_lm, "BLOCK_MB", 0.001)
+    rng = random.Random(9)
+    texts = [sentence([f"w{i}" for i in range(300)], 100, rng) for _ in range(60)]
+    model, words, pairs, _ = bloom_lm.fit_bloom_model(table(spark, texts))
+    _, hashes, per_row = next(WordHasher().slices(pa.array(texts)))
+    tokens, _ = bloom_lm._tokens(hashes, per_row)
+    _, at, n = np.unique(bloom_lm._pairs(tokens), return_inverse=True, return_counts=True)
+    read, low = model.counts(tokens, words, pairs)[1], 2 ** np.floor(np.log2(n[at]))
+    assert len(pairs) > 3 and (read >= low).all() and (read < 2 * low).mean() > 0.8
+
+
 def test_shards_are_even_and_stable(spark):
     docs = table(spark, ODD * 23)
     rows = ring_shards.shard_documents(docs, 7).collect()
