@@ -25,25 +25,42 @@ _HINT = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-ASIDE_TAGS = set("nav footer aside form menu button dialog".split())
+ASIDE_TAGS = set("nav footer aside menu button dialog".split())
 MAIN_TAGS = {"article", "main"}
 ASIDE_WORDS = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disclaimer footer menu modal nav navbar navigation newsletter notice popup promo related "
                   "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 MAIN_WORDS = set("article content entry main post story".split())
+COMMENT_WORDS = {"comment", "comments", "respond"}
+STATE_WORDS = {"has", "no", "with", "without"}  # has-sidebar tells of the page, not of the element
+
+
+_NOT, _NAMED, _SURE = range(3)  # aside: no, by a name that may also tell of the layout, by its tag or as a comment
 
 
 class _Open:
-    __slots__ = ("tag", "aside", "main", "link")
+    __slots__ = ("tag", "aside", "main", "link", "wrapper")
+
+    def __init__(self, tag, aside, main, link, wrapper):
+        self.tag, self.aside, self.main, self.link, self.wrapper = tag, aside, main, link, wrapper
 
-    def __init__(self, tag, aside, main, link):
-        self.tag, self.aside, self.main, self.link = tag, aside, main, link
+
+def _hints(attributes: str) -> tuple[set[str], bool]:
+    """Words of the class, id and role names, and whether one name has only main-content words."""
+    names = [[w for w in re.split(r"[^a-z]+", name) if w]
+             for _, value in _HINT.findall(attributes) for name in value.lower().strip("\"'").split()]
+    names = [n for n in names if n and n[0] not in STATE_WORDS]
+    return {w for n in names for w in n}, any(MAIN_WORDS.issuperset(n) for n in names)
 
 
 def blocks(page: str) -> list[dict]:
     """Text blocks in page order: text, words, linked (words inside links), aside and main
-    (what encloses the block), heading and label (the value of a ``data-label`` attribute)."""
-    out, stack, parts = [], [_Open("", False, False, False)], []
+    (what encloses the block), heading and label (the value of a ``data-label`` attribute).
+
+    A form, or main content within an element whose class, id or role says aside, is aside unless it
+    is most of the page's text: then that element is a wrapper of the whole page.
+    """
+    out, stack, parts, wrappers = [], [_Open("", _NOT, False, False, 0)], [], 0
     linked = 0
     label = None
 
@@ -52,8 +69,9 @@ def blocks(page: str) -> list[dict]:
         text = " ".join("".join(parts).split())
         if text:
             top = stack[-1]
-            out.append({"text": text, "words": text.count(" ") + 1, "linked": linked, "aside": top.aside,
-                        "main": top.main, "heading": any(x.tag in _HEADINGS for x in stack[-3:]), "label": label})
+            out.append({"text": text, "words": text.count(" ") + 1, "linked": linked, "aside": top.aside > _NOT,
+                        "main": top.main, "heading": any(x.tag in _HEADINGS for x in stack[-3:]), "label": label,
+                        "wrapper": top.wrapper})
         parts.clear()
         linked = 0
 
@@ -87,15 +105,32 @@ def blocks(page: str) -> list[dict]:
             if tag not in INLINE:  # a new block ends open paragraphs and inline tags
                 while len(stack) > 1 and (stack[-1].tag == "p" or stack[-1].tag in INLINE):
                     stack.pop()
-            hints = {w for _, v in _HINT.findall(m[4]) for w in re.split(r"[^a-z]+", v.lower())}
+            hints, named_main = _hints(m[4])
             top = stack[-1]
-            aside = top.aside or tag in ASIDE_TAGS or bool(hints & ASIDE_WORDS) or (tag == "header" and not top.main)
-            stack.append(_Open(tag, aside, top.main or tag in MAIN_TAGS or bool(hints & MAIN_WORDS),
-                               top.link or tag == "a"))
+            holds_main = tag in MAIN_TAGS and not hints & COMMENT_WORDS or named_main and tag not in ASIDE_TAGS
+            own, aside, wrapper = _NOT, top.aside, top.wrapper
+            if tag in ASIDE_TAGS or tag == "header" and not top.main:
+                own = _SURE
+            elif hints & ASIDE_WORDS and not holds_main and tag not in ("html", "body"):
+                own = _SURE if hints & COMMENT_WORDS else _NAMED
+            if tag == "main":
+                aside, wrapper = _NOT, 0
+            elif holds_main and aside == _NAMED:
+                aside = _NOT
+            elif tag == "form" or own == _NAMED and aside == _NOT:
+                wrappers += 1
+                wrapper = wrappers
+            stack.append(_Open(tag, max(aside, own), top.main or tag in MAIN_TAGS or bool(hints & MAIN_WORDS),
+                               top.link or tag == "a", wrapper))
             if "data-label" in m[4]:
                 label = "data-label=1" in m[4]
     add(page[at:])
     close()
+    held = [0] * (wrappers + 1)  # words outside and in each wrapper
+    for b in out:
+        held[b["wrapper"]] += 0 if b["aside"] else b["words"]
+    for b in out:
+        b["aside"] = b["aside"] or b["wrapper"] > 0 and 2 * held[b["wrapper"]] <= sum(held)
     return out
 
 
@@ -162,6 +197,11 @@ LABELLED_PAGES = [
     """<main data-label=1><h1>Notes</h1><p>Short.</p><p>Also short.</p><table><tr><td>Height</td><td>12 m</td></tr></table>
     <p><a href=/s>Source</a></p><p><a href=/t>Source of the figures</a></p></main><nav data-label=0><p>Read more about towers</p></nav>
     <footer><p>This site is run by volunteers who like to write about towers and other tall buildings.</p></footer>""",
+    """<body class="has-sidebar social"><form id=page><div class=menu data-label=0><a href=/>Start</a></div>
+    <div class="content no-sidebar" data-label=1><h1>The old bridge</h1><p>The bridge was built by the masons of the town
+    and has carried carts, cattle and cars over the river ever since.</p><p>It still stands.</p></div>
+    <div class=sidebar data-label=0><p>Sign up here and we will send you a picture of a bridge on every day of the year.
+    </p></div></form></body>""",
 ]
 
 

@@ -263,3 +263,15 @@ def test_main_text_of_an_unseen_page(spark):
     pages = spark.createDataFrame([(1, page, "old"), (2, None, "old"), (3, "", "old")], "page_id long, html string, text string")
     rows = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
     assert rows == {1: "Fish & chips\n\nFried in oil.\n\nYes.", 2: "", 3: ""}
+
+
+@pytest.mark.parametrize("before, after", [
+    ("<body class='has-sidebar'>", "</body>"), ("<body class=sidebar>", "</body>"), ("<form>", "</form>"),
+    ("<div class='content no-sidebar'>", "</div>"), ("<div class='page sidebar-right'><main>", "</main></div>"),
+    ("<article class='post share'>", "</article>"), ("<form><div id=content>", "</div></form>")])
+def test_main_text_of_a_wrapped_page(before, after):
+    text = "The ferry crosses the lake four times a day, and in summer it also runs at night for the guests."
+    rest = "<div class=comments><div class=content><p>I took this ferry with my family last year and we loved it.</p></div></div>"
+    page = f"{before}<h1>Ferry</h1><p>{text}</p>{rest}{after}<div class=sidebar><div class=content><p>Buy tickets for all tours here.</p></div></div>"
+    found = main_text.main_text(page, main_text.block_tree())
+    assert found == f"Ferry\n\n{text}"
