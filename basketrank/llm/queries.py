@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketrank.llm import (bloom_lm, chosen_paths, decontaminate, kneser_ney, language_id, main_text, piece_codec,
+from basketrank.llm import (bin_slack, bloom_lm, chosen_paths, decontaminate, kneser_ney, language_id, main_text, piece_codec,
                             ring_shards)
 
 
@@ -70,3 +70,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = main_text.extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document in training sequences of 2,048 tokens, each document closed by id 1."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    tokens = bin_slack.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("doc_tokens"))
+    pieces = bin_slack.ids_crc32(bin_slack.pack_sequences(tokens, 2048)).drop("ids")
+    return bin_slack.number_sequences(pieces).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

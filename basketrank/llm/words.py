@@ -38,9 +38,13 @@ def _powers(factor: int, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes the words of texts slice by slice; keeps the power tables between calls."""
+    """Hashes the words of texts slice by slice; keeps the power tables between calls.
+
+    ``spans`` has the bytes of the last slice and the first and last byte of each of its words.
+    """
 
     def __init__(self):
+        self.spans = (np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64))
         self._up = self._down = np.ones(0, np.uint64)
 
     def slices(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -73,6 +77,7 @@ class WordHasher:
         last = inside.copy()
         last[:-1] &= ~inside[1:] | cut[1:n]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last)
+        self.spans = data, starts, ends
         sums = np.cumsum(_BYTE_VALUE[data] * self._up[:n])
         before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
         hashes = mix((sums[ends] - before) * self._down[starts])
