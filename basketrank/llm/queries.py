@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrank.llm import (bin_slack, bloom_lm, chosen_paths, decontaminate, kneser_ney, language_id, main_text, piece_codec,
-                            ring_shards)
+                            ring_shards, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = bin_slack.ids_crc32(bin_slack.pack_sequences(tokens, 2048)).drop("ids")
     return bin_slack.number_sequences(pieces).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding, in steps of 1/256, on the first four principal components with variance one."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", whitening.whole_numbers("embedding", 256).alias("x"))
+    model = whitening.fit_whitening(rows, "x", 4)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v) / model.trace) for v in model.values]).cast("array<double>")
+    return whitening.whiten(rows, "x", model).select(
+        "vec_id", F.posexplode("whitened").alias("at", "white"), "deviation").select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), F.col("white").alias("whitened"),
+        explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
