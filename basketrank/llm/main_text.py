@@ -1,14 +1,15 @@
 """Main text of web pages from flat text blocks.
 
 A page is cut into blocks at its block-level tags. Each block is described by
-its word count and link density, those of its neighbours, and what encloses it.
-A small decision tree, fitted on the blocks of :data:`LABELLED_PAGES`, tells
-article text from the rest.
+its word count and link density, those of its neighbours, what encloses it and
+whether the page's title came before. A small decision tree, fitted on labelled
+pages with and without telling names, tells article text from the rest.
 """
 
 from __future__ import annotations
 
 import html
+import random
 import re
 
 import numpy as np
@@ -18,8 +19,8 @@ from pyspark.sql import types as T
 
 from basketrank.llm.words import with_columns
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title|iframe)\b[^>]*>"
-                    r".*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title|iframe)\b(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+>"
+                    r".*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)",
                     re.S | re.I)
 _HINT = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -39,10 +40,10 @@ _NOT, _NAMED, _SURE = range(3)  # aside: no, by a name that may also tell of the
 
 
 class _Open:
-    __slots__ = ("tag", "aside", "main", "link", "wrapper")
+    __slots__ = ("tag", "aside", "main", "link", "forms")
 
-    def __init__(self, tag, aside, main, link, wrapper):
-        self.tag, self.aside, self.main, self.link, self.wrapper = tag, aside, main, link, wrapper
+    def __init__(self, tag, aside, main, link, forms):
+        self.tag, self.aside, self.main, self.link, self.forms = tag, aside, main, link, forms
 
 
 def _hints(attributes: str) -> tuple[set[str], bool]:
@@ -57,11 +58,15 @@ def blocks(page: str) -> list[dict]:
     """Text blocks in page order: text, words, linked (words inside links), aside and main
     (what encloses the block), heading and label (the value of a ``data-label`` attribute).
 
-    A form, or main content within an element whose class, id or role says aside, is aside unless it
-    is most of the page's text: then that element is a wrapper of the whole page.
+    Also titled (the first h1 came before or is this block) and legal (a copyright or consent phrase).
+    A form is aside unless it holds an h1, article or main element: then it wraps the page. So does an
+    element whose class, id or role says aside if it holds an h1 or main element; main content in it is
+    not aside then.
     """
-    out, stack, parts, wrappers = [], [_Open("", _NOT, False, False, 0)], [], 0
-    linked = 0
+    out, stack, parts = [], [_Open("", _NOT, False, False, ())], []
+    wrapping: set[int] = set()  # forms (and, negative, named elements) that hold the page
+    forms = linked = 0
+    titled = False
     label = None
 
     def close():
@@ -71,7 +76,7 @@ def blocks(page: str) -> list[dict]:
             top = stack[-1]
             out.append({"text": text, "words": text.count(" ") + 1, "linked": linked, "aside": top.aside > _NOT,
                         "main": top.main, "heading": any(x.tag in _HEADINGS for x in stack[-3:]), "label": label,
-                        "wrapper": top.wrapper})
+                        "forms": top.forms, "titled": titled, "legal": bool(_LEGAL.search(text))})
         parts.clear()
         linked = 0
 
@@ -108,44 +113,46 @@ def blocks(page: str) -> list[dict]:
             hints, named_main = _hints(m[4])
             top = stack[-1]
             holds_main = tag in MAIN_TAGS and not hints & COMMENT_WORDS or named_main and tag not in ASIDE_TAGS
-            own, aside, wrapper = _NOT, top.aside, top.wrapper
+            own, aside, inside = _NOT, top.aside, top.forms
             if tag in ASIDE_TAGS or tag == "header" and not top.main:
                 own = _SURE
             elif hints & ASIDE_WORDS and not holds_main and tag not in ("html", "body"):
                 own = _SURE if hints & COMMENT_WORDS else _NAMED
             if tag == "main":
-                aside, wrapper = _NOT, 0
+                aside = _NOT
             elif holds_main and aside == _NAMED:
                 aside = _NOT
-            elif tag == "form" or own == _NAMED and aside == _NOT:
-                wrappers += 1
-                wrapper = wrappers
+            if tag in ("h1", "main", "article"):
+                wrapping.update(i for i in inside if i > 0 or tag != "article")
+                titled |= tag == "h1"
+            elif tag == "form" or own == _NAMED:
+                forms += 1
+                inside = (*inside, forms if tag == "form" else -forms)
             stack.append(_Open(tag, max(aside, own), top.main or tag in MAIN_TAGS or bool(hints & MAIN_WORDS),
-                               top.link or tag == "a", wrapper))
+                               top.link or tag == "a", inside))
             if "data-label" in m[4]:
                 label = "data-label=1" in m[4]
     add(page[at:])
     close()
-    held = [0] * (wrappers + 1)  # words outside and in each wrapper
-    for b in out:
-        held[b["wrapper"]] += 0 if b["aside"] else b["words"]
     for b in out:
-        b["aside"] = b["aside"] or b["wrapper"] > 0 and 2 * held[b["wrapper"]] <= sum(held)
+        b["aside"] = b["aside"] or not wrapping.issuperset(b["forms"])
+        b["titled"] = b["titled"] or not titled  # without an h1 no block comes before it
     return out
 
 
+_LEGAL = re.compile(r"©|\(c\) ?\d|all rights reserved|\bcookies?\b.{0,80}\b(accept|agree|consent|experience|site)\b", re.I)
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BARRIERS = {"article", "main", "section", "div", "nav", "aside", "footer", "header", "form", "table", "body"}
 
 FEATURES = ["words", "link density", "words before", "link density before", "words after", "link density after",
-            "aside", "main", "heading"]
+            "aside", "main", "heading", "titled", "legal"]
 
 
 def features(found: list[dict]) -> np.ndarray:
     """One row of :data:`FEATURES` for each block; a missing neighbour counts as 0 words."""
     own = np.array([(b["words"], b["linked"] / b["words"]) for b in found], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    place = np.array([(b["aside"], b["main"], b["heading"]) for b in found], float).reshape(-1, 3)
+    place = np.array([(b["aside"], b["main"] and not b["aside"], b["heading"], b["titled"], b["legal"]) for b in found], float).reshape(-1, 5)
     return np.hstack([own, np.vstack([edge, own[:-1]])[:len(own)], np.vstack([own[1:], edge])[:len(own)], place])
 
 
@@ -202,12 +209,54 @@ LABELLED_PAGES = [
     and has carried carts, cattle and cars over the river ever since.</p><p>It still stands.</p></div>
     <div class=sidebar data-label=0><p>Sign up here and we will send you a picture of a bridge on every day of the year.
     </p></div></form></body>""",
+    """<nav data-label=0><a href=/>Start</a> <a href=/b>Letters</a></nav><article data-label=1><h1>A letter</h1><p>All rights
+    reserved.</p><p>You wrote that the notice at the end of each page tells the reader nothing, and you are right.</p>
+    <p>© 1998 the author</p><p>Yours</p><p>All rights reserved.</p></article><footer data-label=0>© the paper</footer>""",
 ]
 
 
-def block_tree(pages: list[str] = LABELLED_PAGES):
-    """The decision tree fitted on labelled pages."""
-    tables = [blocks(p) for p in pages]
+def plain_pages(count: int, seed: int = 1) -> list[str]:
+    """Labelled pages whose tags and names tell nothing, so that only counts, links and places do.
+
+    Most have a menu, perhaps a notice, a title, paragraphs of very different lengths,
+    perhaps links to other pages, and a last line; every sixth has paragraphs alone.
+    The words carry no meaning.
+    """
+    rng = random.Random(seed)
+
+    def words(low, high):
+        return "word " * rng.randint(low, high)
+
+    def links(number, low, high):
+        parts = [f"<a href=/{i}>{words(low, high)}</a>" for i in range(number)]
+        return "".join(f"<div>{p}</div>" for p in parts) if rng.random() < 0.6 else f"<p>{' '.join(parts)}</p>"
+
+    pages = []
+    for i in range(count):
+        if i % 6 == 0:
+            bare = "".join(f"<p>{words(5, 120)}</p>" for _ in range(rng.randint(1, 3)))
+            pages.append(f"<div data-label=1></div>{rng.choice(['{}', '<article>{}</article>']).format(bare)}")
+            continue
+        page = ["<body><div data-label=0></div>", links(rng.randint(2, 9), 1, 3)]
+        if rng.random() < 0.6:
+            page.append(f"<p>{words(4, 45)}{rng.choice(['', '<a href=/>word</a>'])}</p>")
+        page.append(f"<div data-label=1></div><h1>{words(1, 14)}</h1>")
+        for _ in range(rng.randint(2, 12)):
+            text = words(*rng.choice([(1, 6), (7, 30), (20, 150)]))
+            if rng.random() < 0.15:
+                text += f"<a href=/>{words(1, 4)}</a>" + words(2, 9)
+            page.append(rng.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "<h2>{}</h2>"]).format(text))
+        page.append("<div data-label=0></div>")
+        if rng.random() < 0.7:
+            page.append(links(rng.randint(2, 7), 1, 12))
+        page.append(rng.choice(["<p>© 2024 {}</p>", "<div>{}All rights reserved</div>"]).format(words(1, 12)))
+        pages.append("".join(page))
+    return pages
+
+
+def block_tree(pages: list[str] | None = None):
+    """The decision tree fitted on labelled pages, by default some with telling names and some without."""
+    tables = [blocks(p) for p in (pages or 4 * LABELLED_PAGES + plain_pages(80))]
     return fit_tree(np.vstack([features(t) for t in tables]), np.array([b["label"] for t in tables for b in t], float))
 
 
@@ -218,10 +267,11 @@ def main_text(page: str | None, tree) -> str:
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text",
-                      labelled: list[str] = LABELLED_PAGES) -> DataFrame:
+                      labelled: list[str] | None = None) -> DataFrame:
     """Add the main text of every page; null, empty and text-free pages have an empty text.
 
-    Other columns pass through; one named like the new column is replaced.
+    Pages of any length are read whole, and repeated rows have equal texts. Other
+    columns pass through; one named like the new column is replaced.
     """
     tree = block_tree(labelled)
 

@@ -275,3 +275,36 @@ def test_main_text_of_a_wrapped_page(before, after):
     page = f"{before}<h1>Ferry</h1><p>{text}</p>{rest}{after}<div class=sidebar><div class=content><p>Buy tickets for all tours here.</p></div></div>"
     found = main_text.main_text(page, main_text.block_tree())
     assert found == f"Ferry\n\n{text}"
+
+
+ARTICLE = "The ferry crosses the lake four times a day, and in summer it also runs at night for the guests of the inn."
+
+
+@pytest.mark.parametrize("page", [
+    f'<img tall"><p>{ARTICLE}</p><img wide">', f'<p class=x"y>{ARTICLE}</p>', f'<p title="a > b">{ARTICLE}</p>',
+    f"<p title='5\"'>{ARTICLE}</p><p hidden'>", f'<a href=/x"><b></b></a><p>{ARTICLE}'])
+def test_stray_quotes_lose_no_text(page):
+    tree = main_text.block_tree()
+    assert main_text.main_text(page, tree) == main_text.main_text(f"<article>{page}</article>", tree) == ARTICLE
+
+
+def test_long_form_under_a_short_article():
+    page = f"<article><h1>Ferry</h1><p>{ARTICLE}</p></article><form><p>{'Leave your name and address here. ' * 60}</p></form>"
+    assert main_text.main_text(page, main_text.block_tree()) == f"Ferry\n\n{ARTICLE}"
+
+
+def test_page_without_telling_names():
+    menu = "".join(f"<div><a href=/{w}>{w}</a></div>" for w in ("Home", "Lakes", "Boats", "About us"))
+    page = (f"<body>{menu}<div>We use cookies to make this site better, and by reading on you agree to that.</div><h1>Ferry</h1>"
+            f"<div>{ARTICLE}</div><div>It rarely stops.</div><div>{ARTICLE}</div><div><a href=/1>More boats</a> <a href=/2>More lakes</a></div>"
+            "<div>© 2024 The Lake Post</div>")
+    assert main_text.main_text(page, main_text.block_tree()) == f"Ferry\n\n{ARTICLE}\n\nIt rarely stops.\n\n{ARTICLE}"
+
+
+def test_blocks_of_unseen_plain_pages():
+    tree, right, all_blocks = main_text.block_tree(), 0, 0
+    for page in main_text.plain_pages(100, seed=2):
+        found = main_text.blocks(page)
+        right += sum(main_text.predict(tree, row) == b["label"] for b, row in zip(found, main_text.features(found)))
+        all_blocks += len(found)
+    assert right > 0.97 * all_blocks
