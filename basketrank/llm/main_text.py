@@ -2,8 +2,10 @@
 
 A page is cut into blocks at its block-level tags. Each block is described by
 its word count and link density, those of its neighbours, what encloses it and
-whether the page's title came before. A small decision tree, fitted on labelled
-pages with and without telling names, tells article text from the rest.
+whether the page's title came before. What tags or names tell to be a menu, a form,
+a comment and the like is left out. For all other blocks a small decision tree,
+fitted on labelled pages with and without telling names, tells article text from the
+rest.
 """
 
 from __future__ import annotations
@@ -145,14 +147,14 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BARRIERS = {"article", "main", "section", "div", "nav", "aside", "footer", "header", "form", "table", "body"}
 
 FEATURES = ["words", "link density", "words before", "link density before", "words after", "link density after",
-            "aside", "main", "heading", "titled", "legal"]
+            "main", "heading", "titled", "legal"]
 
 
 def features(found: list[dict]) -> np.ndarray:
     """One row of :data:`FEATURES` for each block; a missing neighbour counts as 0 words."""
     own = np.array([(b["words"], b["linked"] / b["words"]) for b in found], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    place = np.array([(b["aside"], b["main"] and not b["aside"], b["heading"], b["titled"], b["legal"]) for b in found], float).reshape(-1, 5)
+    place = np.array([(b["main"], b["heading"], b["titled"], b["legal"]) for b in found], float).reshape(-1, 4)
     return np.hstack([own, np.vstack([edge, own[:-1]])[:len(own)], np.vstack([own[1:], edge])[:len(own)], place])
 
 
@@ -256,14 +258,21 @@ def plain_pages(count: int, seed: int = 1) -> list[str]:
 
 def block_tree(pages: list[str] | None = None):
     """The decision tree fitted on labelled pages, by default some with telling names and some without."""
-    tables = [blocks(p) for p in (pages or 4 * LABELLED_PAGES + plain_pages(80))]
-    return fit_tree(np.vstack([features(t) for t in tables]), np.array([b["label"] for t in tables for b in t], float))
+    tables = [blocks(p) for p in (pages or 4 * LABELLED_PAGES + plain_pages(120))]
+    x, y = np.vstack([features(t) for t in tables]), np.array([b["label"] for t in tables for b in t], float)
+    judged = np.array([not b["aside"] for t in tables for b in t])
+    return fit_tree(x[judged], y[judged])
+
+
+def is_article(found: list[dict], tree) -> list[bool]:
+    """Whether each block of a page is article text."""
+    return [not b["aside"] and predict(tree, row) for b, row in zip(found, features(found))]
 
 
 def main_text(page: str | None, tree) -> str:
     """Article blocks joined by an empty line; each has single blanks for white space."""
     found = blocks(page or "")
-    return "\n\n".join(b["text"] for b, row in zip(found, features(found)) if predict(tree, row))
+    return "\n\n".join(b["text"] for b, keep in zip(found, is_article(found, tree)) if keep)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text",

@@ -305,6 +305,6 @@ def test_blocks_of_unseen_plain_pages():
     tree, right, all_blocks = main_text.block_tree(), 0, 0
     for page in main_text.plain_pages(100, seed=2):
         found = main_text.blocks(page)
-        right += sum(main_text.predict(tree, row) == b["label"] for b, row in zip(found, main_text.features(found)))
+        right += sum(keep == b["label"] for b, keep in zip(found, main_text.is_article(found, tree)))
         all_blocks += len(found)
     assert right > 0.97 * all_blocks
