@@ -12,6 +12,7 @@ from basketrank.functions.common import as_int, distinct_rows, in_period, lit_da
 from basketrank.functions.ordering import exact_percentiles
 from basketrank.operators import baskets as ba
 from basketrank.operators import evaluation as evl
+from basketrank.operators import health
 from basketrank.operators import monitoring as mo
 from basketrank.operators import quality as dq
 from basketrank.operators import release
@@ -177,6 +178,13 @@ def daily_monitoring(spark: SparkSession, root: str, start: _dt.date = _dt.date(
         F.col("order_date").between(lit_date(start), lit_date(end)))
 
 
+def health_status(spark: SparkSession, root: str, start: _dt.date = _dt.date(2025, 5, 1), end: _dt.date = C.DATA_END) -> DataFrame:
+    """Status of the recommender on each day: quality, feature and score drift, business, latency and coverage."""
+    t = Tables(spark, root)
+    values = health.daily_values(t.rail_impressions, t.food_orders, t.request_spans, t.request_scores, t.menu_items, start, end)
+    return health.health_status(values)
+
+
 def merge_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write each stage's results as JSON, then merge the reports present into
     one document (one row per stage, its rows as a JSON array)."""
