@@ -3,15 +3,19 @@ explanations, the model store and the whole two-stage training run."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketrank.functions.common import test_rows
+from basketrank import config as C
+from basketrank.functions.common import lit_date, test_rows
 from basketrank.operators import matrix as mx
 from basketrank.operators import models as ml
+from basketrank.operators import retraining as rt
 from basketrank.operators import scoring as sc
 from basketrank.operators.saved_ranker import score_rows
-from basketrank.plans.features import training_matrix
+from basketrank.plans.features import stats_of, training_matrix
 from basketrank.session import work_path
 from basketrank.sources.tables import Tables
 
@@ -135,3 +139,30 @@ def saved_model_scores(spark: SparkSession, root: str, model_path: str) -> DataF
     rows = test_rows(t.rail_impressions).select("interaction_id", "item_id", "position", "cart_size")
     menu = t.menu_items.select("item_id", "price", "is_bestseller")
     return score_rows(rows.join(menu, "item_id", "left"), model_path).select("interaction_id", "score")
+
+
+def retrain(spark: SparkSession, root: str, folder: str, as_of: dt.date = C.DATA_END) -> DataFrame:
+    """One weekly retraining in ``folder``: train, compare with the ranker in use, and log the decision.
+
+    Before the first decision the ranker in use is one trained as of a week earlier.
+    Called again for a date that was decided, it returns that decision.
+    """
+    t, versions = Tables(spark, root), rt.RankerVersions(spark, folder)
+    if as_of not in versions.decisions():
+        champion = versions.champion() or as_of - dt.timedelta(days=7)
+        rows = mx.rail_rows(t.rail_impressions).filter(F.col("order_date") <= lit_date(as_of))
+        path = work_path(spark, "retraining_matrix")
+        mx.assemble(rows.filter(F.col("order_date") >= lit_date(as_of - dt.timedelta(days=140))), stats_of(t)).write.parquet(path)
+        matrix = spark.read.parquet(path)
+        for version in (champion, as_of):
+            if not versions.has(version):
+                columns = mx.feature_columns(matrix.columns)
+                versions.save(version, rt.train_ranker(rt.window_rows(matrix, version)[0], columns), columns)
+        rankers = {"champion": versions.load(champion), "challenger": versions.load(as_of)}
+        versions.decide(as_of, champion, rt.compare(rt.window_rows(matrix, as_of)[1], rankers, t.menu_items))
+    return versions.decision(as_of)
+
+
+def retraining_run(spark: SparkSession, root: str) -> DataFrame:
+    """Last week's ranker against a newly trained one on the recent holdout, and whether the new one takes over."""
+    return retrain(spark, root, work_path(spark, "rankers")).select("metric", "champion", "challenger", "ok", "promoted")

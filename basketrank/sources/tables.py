@@ -91,6 +91,11 @@ def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
     return df.select(*columns) if columns else df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there yet.
 
