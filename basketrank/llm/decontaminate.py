@@ -24,6 +24,7 @@ _GAPS = re.compile(r"[\W_]+")
 HIT = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("start", T.IntegerType()),
                     T.StructField("distance", T.IntegerType())])
 BLOCK_CHARS = 16 << 20
+EXACT_BELOW = 40  # a few edits would make such short items match other text
 
 
 def plain(text: str | None) -> str:
@@ -57,15 +58,16 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
 
 
 class Matcher:
-    """Finds a block of benchmark items in texts."""
+    """Finds a block of benchmark items in texts; those under ``exact_below`` characters only as they are, in whole words."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, exact_below: int = EXACT_BELOW):
         self.items, by_piece = [], {}
         for item_id, text in items:
-            errors = int(len(text) * error_rate)
+            errors = int(len(text) * error_rate) if len(text) >= exact_below else 0
             self.items.append((item_id, text, errors))
             for offset, piece in pieces(text, errors):
                 by_piece.setdefault(piece, []).append((len(self.items) - 1, offset + len(piece) - 1))
+        self.exact_below = exact_below
         self.automaton = ahocorasick.Automaton()
         for piece, places in by_piece.items():
             self.automaton.add_word(piece, places)
@@ -81,6 +83,8 @@ class Matcher:
                 if (number, start) in checked or number in done and start <= done[number]:
                     continue  # checked with an earlier piece, or part of the last match
                 checked.add((number, start))
+                if len(item) < self.exact_below and f" {text} "[start:end + 3] != f" {item} ":
+                    continue
                 low = max(0, start - errors)
                 distance, stop = best_match(item, text[low:start + len(item) + errors])
                 if distance <= errors:
@@ -89,12 +93,12 @@ class Matcher:
         return found
 
 
-def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of bounded size, so that any benchmark fits the tasks' memory."""
     block, size = [], 0
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         text = plain(text)
-        if len(text) >= min_chars:
+        if text:
             block.append((item_id, text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -115,17 +119,16 @@ def _matches(docs: DataFrame, items: list[tuple[int, str]], error_rate: float, c
     return with_columns(docs, "text", [T.StructField(column, T.ArrayType(HIT))], compute)
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
-                      min_chars: int = 40) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
     """Every place where a document holds a benchmark item: doc_id, item_id, start, distance.
 
     ``start`` is the place in the lower-case words joined by blanks. Items with
-    fewer than ``min_chars`` such characters, empty and null ones match nothing,
-    nor do null texts. Repeated rows give repeated matches. A large benchmark is
+    fewer than ``EXACT_BELOW`` such characters match only unchanged and in whole
+    words; empty and null ones match nothing, nor do null texts. Repeated rows give repeated matches. A large benchmark is
     searched in blocks, with one pass over the documents for each.
     """
     out = None
-    for block in _blocks(benchmark, min_chars):
+    for block in _blocks(benchmark):
         hits = (_matches(docs.select("doc_id", "text"), block, error_rate, "hits")
                 .selectExpr("doc_id", "inline(hits)"))
         out = hits if out is None else out.unionByName(hits)
@@ -134,10 +137,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     return out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
-                      min_chars: int = 40) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
     """The documents that hold no benchmark item, with their columns as they were."""
-    for block in _blocks(benchmark, min_chars):
+    for block in _blocks(benchmark):
         docs = _matches(docs, block, error_rate, "_benchmark_hits").filter("size(_benchmark_hits) = 0").drop(
             "_benchmark_hits")
     return docs

@@ -227,6 +227,12 @@ def test_item_without_its_first_letters_is_found_at_the_start():
         assert [(m["start"], m["distance"]) for m in matcher.find(item[cut:] + " and more")] == [(0, cut)]
 
 
+def test_short_items_match_whole_words_only():
+    matcher = decontaminate.Matcher([(1, "pi is 3"), (2, "seven")], 0.05)
+    assert [(m["item_id"], m["start"]) for m in matcher.find("Pi is 3! Seventy, seven")] == [(1, 0), (2, 16)]
+    assert not matcher.find("api is 3") and not matcher.find("pi is 31") and not matcher.find("sevens")
+
+
 def test_item_with_a_repeated_piece_is_found():
     rng = random.Random(7)
     parts = ["".join(rng.choice("abcdefgh") for _ in range(20)) for _ in range(3)]
@@ -246,6 +252,22 @@ def test_quality_rejects_noise_and_keeps_clean_text(spark):
     assert kneser_ney.keep_quality(docs, labels).columns == docs.columns
 
 
+def test_quality_rejects_toxic_words_in_good_text(spark):
+    rng = random.Random(6)
+    words = ["river", "stone", "garden", "winter", "letter", "window", "bread", "summer"]
+    texts = [sentence(words, 150, rng) for _ in range(400)]
+    toxic = range(0, 400, 5)
+    for i in toxic:  # made-up insults, a few in each such text
+        found = texts[i].split()
+        for _ in range(3):
+            found[rng.randrange(150)] = rng.choice(["blorkhead", "zugwump", "quazzle"])
+        texts[i] = " ".join(found)
+    docs = table(spark, texts, lang=["en"] * 400)
+    labels = spark.createDataFrame([(i, 1, int(i in toxic)) for i in range(200)], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"] for r in kneser_ney.keep_quality(docs, labels).collect()}
+    assert not kept & set(toxic) and len(kept) >= 0.99 * 320
+
+
 def test_probabilities_add_up(spark):
     model = kneser_ney.fit_kneser_ney(spark.createDataFrame([("abcabdabc",), ("bca",)], "text string"))
     import numpy as np
