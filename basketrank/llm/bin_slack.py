@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketrank.llm.words import WordHasher, with_columns
+from basketrank.llm.words import WordHasher
 from basketrank.session import work_path
 
 TABLE_WORDS = 1_000_000
-BLOCK_IDS = 8_000_000
+BLOCK_IDS = 3_000_000
+DIVIDER = "~"
 
 
 class WordIds:
@@ -47,32 +48,51 @@ class WordIds:
         probe = "Ab's c1\t É'll\n.,x"
         if self._ids([probe])[0] != sum(self._ids(probe.lower().split()), []):
             raise ValueError("this tokenizer's ids depend on white space or case")
+        (self.divider,) = self._ids([DIVIDER])[0]
         self.words, self.hasher = words, WordHasher()
         self._clear()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, first id of each word, ids per word), encoded many words at a time with a divider between them."""
+        alone = np.fromiter((DIVIDER in w for w in words), bool, len(words))
+        joined = [w for w, a in zip(words, alone) if not a]
+        found = self._ids([f" {DIVIDER} ".join(joined[i:i + 100]) for i in range(0, len(joined), 100)] + [w for w in words if DIVIDER in w])
+        texts = -(-len(joined) // 100)
+        ids = np.fromiter(chain.from_iterable(chain(f, (self.divider,)) for f in found[:texts]), np.int32)
+        ends = np.flatnonzero(ids == self.divider)
+        sizes = np.zeros(len(words), np.int64)
+        sizes[~alone] = np.diff(ends, prepend=-1) - 1
+        sizes[alone] = [len(f) for f in found[texts:]]
+        order = np.argsort(alone, kind="stable")  # words with the divider come last
+        all_ids = np.concatenate([ids[ids != self.divider], np.fromiter(chain.from_iterable(found[texts:]), np.int32)])
+        start = np.empty(len(words), np.int64)
+        start[order] = np.cumsum(sizes[order]) - sizes[order]
+        return all_ids, start, sizes
+
     def _clear(self) -> None:
         self.known = np.zeros(0, np.uint64)  # sorted hashes, with where their ids lie
         self.start = self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def _learn(self, hashes: np.ndarray) -> None:
-        new, at = np.unique(hashes, return_index=True)
-        fresh = ~np.isin(new, self.known, assume_unique=True)
-        if fresh.any() and len(self.known) + fresh.sum() > self.words:
-            self._clear()
-            fresh[:] = True
-        if not fresh.any():
-            return
-        found = self._ids([self._word(i).decode() for i in at[fresh]])
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        start = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, size.sum())])
-        order = np.argsort(np.concatenate([self.known, new[fresh]]), kind="stable")
-        self.known, self.start, self.size = (np.concatenate(c)[order] for c in (
-            (self.known, new[fresh]), (self.start, start), (self.size, size)))
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the words in the table, which first takes in the new ones."""
+        words, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, words)
+        fresh = np.append(self.known, np.uint64(0))[at] != words
+        fresh |= at == len(self.known)
+        if fresh.any():
+            if len(self.known) + fresh.sum() > self.words:
+                self._clear()
+                fresh[:] = True
+            ids, start, size = self._word_ids([self._word(i).decode() for i in first[fresh]])
+            into = np.searchsorted(self.known, words[fresh])
+            self.start, self.size = np.insert(self.start, into, start + len(self.ids)), np.insert(self.size, into, size)
+            self.known, self.ids = np.insert(self.known, into, words[fresh]), np.concatenate([self.ids, ids])
+            at = np.searchsorted(self.known, words)
+        return at[inverse]
 
     def _tell_marks_apart(self, hashes: np.ndarray) -> None:
         """Words with ``<|`` may be special tokens, whose case counts: hash their bytes as they are."""
@@ -89,8 +109,7 @@ class WordIds:
         """Yield (ids of all texts in a row, ids per text) for slices of the texts."""
         for _, hashes, per_text in self.hasher.slices(texts):
             self._tell_marks_apart(hashes)
-            self._learn(hashes)
-            at = np.searchsorted(self.known, hashes)
+            at = self._find(hashes)
             size = self.size[at]
             ends = np.cumsum(size)
             places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[at] - (ends - size), size)
@@ -98,28 +117,19 @@ class WordIds:
             yield self.ids[places], np.diff(bounds)
 
 
+    def lists(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text and ``end_id`` behind them."""
+        parts = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(per_text + 1)]), pa.int32()),
+                                          pa.array(np.insert(ids, np.cumsum(per_text), end_id).astype(np.int32)))
+                 for ids, per_text in self.encode(texts)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
 @lru_cache(maxsize=1)
 def _word_ids(tokenizer_file: str) -> WordIds:
     return WordIds(tokenizer_file)  # later tasks of the same worker go on with its table
 
 
-def tokenize(df: DataFrame, tokenizer_file: str, end_id: int, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """Add the ids of every whole text and ``end_id`` behind them; null and empty texts have only that one."""
-    def compute():
-        words = _word_ids(tokenizer_file)
-
-        def work(texts):
-            parts = []
-            for ids, per_text in words.encode(texts):
-                parts.append(pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(per_text + 1)]), pa.int32()),
-                    pa.array(np.insert(ids, np.cumsum(per_text), end_id).astype(np.int32))))
-            return [pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))]
-        return work
-
-    return with_columns(df, text_col, [T.StructField(ids_col, T.ArrayType(T.IntegerType()))], compute)
-
-
 def fullest(room: int, counts: np.ndarray) -> dict[int, int]:
     """{length: how often} with the largest sum up to ``room``, each length at most ``counts`` times.
 
@@ -229,12 +239,12 @@ def _pack_block(block: pa.Table, capacity: int, last: bool, sequence: int) -> tu
     pieces = np.concatenate([pieces, filled])
     over = np.array(left, np.int64).reshape(-1, 2)
     over[:, 1] += done[over[:, 0]]
+    own = block.drop_columns("ids")
 
     def parts(row, skip, size):
-        out = block.take(pa.array(row))
+        out = own.take(pa.array(row))
         start = pa.array(out["start"].to_numpy() + skip)
-        return out.set_column(out.schema.get_field_index("start"), "start", start).set_column(
-            out.schema.get_field_index("ids"), "ids", _gather(ids, row, skip, size))
+        return out.set_column(out.schema.get_field_index("start"), "start", start).append_column("ids", _gather(ids, row, skip, size))
 
     out = parts(*pieces[:, :3].T)
     for name, values in zip(("length", "sequence", "offset"), pieces[:, 2:].T):
@@ -242,37 +252,69 @@ def _pack_block(block: pa.Table, capacity: int, last: bool, sequence: int) -> tu
     return out, parts(over[:, 0], over[:, 1], n[over[:, 0]] - over[:, 1]), sequence + len(row) + sequences
 
 
-def pack_sequences(df: DataFrame, capacity: int, ids_col: str = "ids") -> DataFrame:
+def _crc32(ids: pa.ListArray) -> pa.Array:
+    """CRC-32 of each list as little-endian unsigned 32-bit integers."""
+    data, ends = memoryview(ids.values.to_numpy().astype("<u4")).cast("B"), (4 * ids.offsets.to_numpy()).tolist()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
+
+def pack_sequences(df: DataFrame, capacity: int, ids_col: str = "ids", with_ids: bool = True) -> DataFrame:
     """Cut the ids of all rows into pieces and place them in sequences: one row per piece.
 
-    Keeps the other columns and adds start (ids of the row before the piece), ids,
-    length, task, sequence and offset; existing columns of these names are replaced.
-    A sequence is known by task and sequence; :func:`number_sequences` gives it a
-    number of its own. Each id lies in exactly one piece, and sequences have no gaps.
-    All hold ``capacity`` ids, but for a few last ones of each task that hold a power
-    of two. Rows with null or empty ids have no piece; equal rows are packed each on
-    its own; an empty table has no pieces.
+    Keeps the other columns and adds start (ids of the row before the piece), length,
+    row_length (all ids of the row), ids_crc32 (of the piece's ids as little-endian
+    unsigned 32-bit integers), task, sequence, offset and, ``with_ids``, the ids;
+    existing columns of these names are replaced. A sequence is known by task and
+    sequence; :func:`number_sequences` gives it a number of its own.
+
+    Each id lies in exactly one piece, and sequences have no gaps. All hold
+    ``capacity`` ids, but for a few last ones of each task that hold a power of two.
+    Rows with null or empty ids have no piece; equal rows are packed each on its own;
+    an empty table has no pieces.
     """
-    new = ("start", "ids", "length", "task", "sequence", "offset")
-    kept = [c for c in df.columns if c.lower() not in (*new, ids_col.lower())]
-    rows = df.select(*kept, F.lit(0).cast("long").alias("start"), F.coalesce(ids_col, F.array().cast("array<int>")).alias("ids"))
-    schema = T.StructType([*rows.schema, *(T.StructField(c, T.LongType()) for c in new[2:])])
+    return _pack(df.withColumn(ids_col, F.coalesce(ids_col, F.array().cast("array<int>"))), capacity, ids_col, lambda: lambda ids: ids, with_ids)
+
+
+def pack_texts(df: DataFrame, tokenizer_file: str, end_id: int, capacity: int, text_col: str = "text", with_ids: bool = False) -> DataFrame:
+    """Tokenise whole texts, close each with ``end_id`` and pack the ids as :func:`pack_sequences` does.
+
+    Both happen in one pass, so ids only leave a task if they are asked for. The text
+    is dropped. Null and empty texts have only the end id. ``tokenizer_file`` must be
+    readable on every executor.
+    """
+    def prepare():
+        words = _word_ids(tokenizer_file)
+        return lambda texts: words.lists(texts, end_id)
+
+    return _pack(df, capacity, text_col, prepare, with_ids)
+
+
+def _pack(df: DataFrame, capacity: int, source: str, prepare, with_ids: bool) -> DataFrame:
+    new = ("start", "length", "row_length", "ids_crc32", "task", "sequence", "offset")
+    kept = [c for c in df.columns if c.lower() not in (*new, "ids", source.lower())]
+    rows = df.select(*kept, source)
+    schema = T.StructType([*rows.schema[:-1], *(T.StructField(c, T.LongType()) for c in new)])
+    if with_ids:
+        schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def run(batches):
+        to_ids = prepare()
         task, sequence, held, size = TaskContext.get().partitionId(), 0, [], 0
-        given = None
 
         def pack(last):
             nonlocal held, size, sequence
-            out, left, sequence = _pack_block(pa.Table.from_batches(held), capacity, last, sequence)
-            held, size = left.combine_chunks().to_batches(), 0
-            out = out.append_column("task", pa.array(np.full(out.num_rows, task))).select(schema.names)
-            return out.combine_chunks().to_batches(max_chunksize=10_000)
+            out, left, sequence = _pack_block(pa.concat_tables(held), capacity, last, sequence)
+            held, size = [left], 0
+            out = out.append_column("task", pa.array(np.full(out.num_rows, task)))
+            if out.num_rows:
+                out = out.append_column("ids_crc32", _crc32(out["ids"].combine_chunks()))
+                yield from out.select(schema.names).combine_chunks().to_batches(max_chunksize=10_000)
 
         for b in batches:
-            given = given or b.schema
-            held.append(pa.RecordBatch.from_arrays(b.columns, schema=given))
-            size += len(b.column(b.num_columns - 1).values)
+            ids = to_ids(b.column(b.num_columns - 1))
+            n = np.diff(ids.offsets.to_numpy()).astype(np.int64)
+            held.append(pa.table([*b.columns[:-1], pa.array(np.zeros(len(n), np.int64)), pa.array(n), ids], names=[*kept, "start", "row_length", "ids"]))
+            size += int(n.sum())
             if size >= BLOCK_IDS:
                 yield from pack(False)
         if held:
@@ -295,11 +337,3 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
     return pieces.join(F.broadcast(tasks.select("task", before.alias("before"))), "task").select(
         *[c for c in pieces.columns if c not in ("task", "sequence", "sequence_id", "offset")],
         (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset")
-
-
-def ids_crc32(df: DataFrame, ids_col: str = "ids", name: str = "ids_crc32") -> DataFrame:
-    """Add the CRC-32 of the ids as little-endian unsigned 32-bit integers; null lists count as empty."""
-    def work(ids):
-        return [pa.array([zlib.crc32(x.values.to_numpy().astype("<u4").tobytes() if x.is_valid else b"") for x in ids], pa.int64())]
-
-    return with_columns(df, ids_col, [T.StructField(name, T.LongType())], lambda: work)

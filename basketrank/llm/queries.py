@@ -75,11 +75,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in training sequences of 2,048 tokens, each document closed by id 1."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    tokens = bin_slack.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("doc_tokens"))
-    pieces = bin_slack.ids_crc32(bin_slack.pack_sequences(tokens, 2048)).drop("ids")
+    pieces = bin_slack.pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, 2048)
     return bin_slack.number_sequences(pieces).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+        "doc_id", "start", "length", "ids_crc32", F.col("row_length").alias("doc_tokens"), "sequence_id", "offset")
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,14 +14,17 @@ from tokenizers import Tokenizer
 from basketrank.llm import bin_slack
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-ODD = [None, "", " ", "\x85a\xa0b", "It's É'LL 12,345 don't!!", "é ́x ΟΣ", "a " * 3000, "x" * 5000, "<|endoftext|> a<|ENDOFTEXT|> <|endoftext|>", "👩‍👩‍👧 ß İ", "日本語　テスト"]
+ODD = [None, "", " ", "\x85a\xa0b", "It's É'LL 12,345 don't!!", "é ́x ΟΣ", "a " * 3000, "x" * 5000, "<|endoftext|> a<|ENDOFTEXT|> <|endoftext|>", "👩‍👩‍👧 ß İ", "日本語　テスト", "a~b ~ ~~", "~"]
 
 
 def test_ids_equal_the_library(spark):
     library = Tokenizer.from_file(TOKENIZER)
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string").withColumn("ids", F.lit("x"))
-    for r in bin_slack.tokenize(docs, TOKENIZER, 1).collect():
-        assert r["ids"] == [*library.encode(r["text"] or "", add_special_tokens=False).ids, 1], r["text"]
+    rows = bin_slack.pack_texts(docs, TOKENIZER, 1, 10**6, with_ids=True).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(ODD):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
+        assert sum((r["ids"] for r in rows if r["doc_id"] == i), []) == ids, text
+        assert {r["row_length"] for r in rows if r["doc_id"] == i} == {len(ids)}
 
 
 def test_a_small_word_table_changes_nothing():
@@ -29,6 +32,8 @@ def test_a_small_word_table_changes_nothing():
     texts = pa.array([" ".join(rng.choice("abcdef") * rng.randint(1, 4) for _ in range(30)) for _ in range(50)])
     whole, small = ([i for i, _ in bin_slack.WordIds(TOKENIZER, n).encode(texts)] for n in (1000, 3))
     assert np.array_equal(np.concatenate(whole), np.concatenate(small))
+    library = Tokenizer.from_file(TOKENIZER)
+    assert np.concatenate(whole).tolist() == sum((library.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()), [])
 
 
 def test_fullest_subset_equals_brute_force():
@@ -50,7 +55,8 @@ def check(rows, texts, capacity):
     """Every id once, sequences without gaps or padding."""
     docs, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
-        assert len(r["ids"]) == r["length"] > 0
+        assert len(r["ids"]) == r["length"] > 0 and r["row_length"] == len(texts[r["doc_id"]])
+        assert r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
         docs[r["doc_id"]].append((r["start"], r["ids"]))
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
     for i, ids in enumerate(texts):
@@ -89,11 +95,6 @@ def test_most_documents_stay_whole(spark):
     assert check(rows, texts, 128)[1] < 30
 
 
-def test_digest_of_ids(spark):
-    df = spark.createDataFrame([([1, 70000],), ([],), (None,)], "ids array<int>")
-    assert [r["ids_crc32"] for r in bin_slack.ids_crc32(df).collect()] == [zlib.crc32(np.array([1, 70000], "<u4").tobytes()), 0, 0]
-
-
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
-    assert bin_slack.number_sequences(bin_slack.pack_sequences(bin_slack.tokenize(df, TOKENIZER, 1), 64)).count() == 0
+    assert bin_slack.number_sequences(bin_slack.pack_texts(df, TOKENIZER, 1, 64)).count() == 0
