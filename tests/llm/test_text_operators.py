@@ -185,12 +185,30 @@ def test_sketches_recover_changed_lines(spark):
     left, right = (paragraph_sketch.paragraphs(F.col(c)) for c in "ab")
     rows = spark.createDataFrame(cases, "a string, b string").select(
         "a", "b", paragraph_sketch.changed_paragraphs(left, right).alias("d"),
-        paragraph_sketch.likeness(left, right).alias("like"),
         F.array_except(left, right).alias("gone"), F.array_except(right, left).alias("came")).collect()
     for r in rows:
         assert sorted(x["key"] for x in r["d"] if x["n"] == 1) == sorted(r["gone"])
         assert sorted(x["key"] for x in r["d"] if x["n"] == -1) == sorted(r["came"])
-        assert 0 <= r["like"] <= 1 and (r["like"] == 1) == ((r["a"] or "") == (r["b"] or ""))
+
+
+def test_fingerprints_alone_tell_how_alike_texts_are(spark):
+    rng = random.Random(8)
+    words = [f"word{i}" for i in range(3000)]
+    cases = [("same", "same"), (None, ""), ("one", "two"), ("", "two"), ("x" * 5000, "x" * 4999)]
+    for n in (3, 10, 40, 200, 2000):  # sentences on one line
+        text = [sentence(words, 8, rng) + "." for _ in range(n)]
+        for kept in (0.3, 0.7, 0.95):
+            other = text[:int(n * kept)] + [sentence(words, 8, rng) + "." for _ in range(n - int(n * kept))]
+            cases.append((" ".join(text), " ".join(other)))
+    left, right = (paragraph_sketch.paragraphs(F.col(c)) for c in "ab")
+    prints = spark.createDataFrame(cases, "a string, b string").select(
+        "a", "b", (2 * F.size(F.array_intersect(left, right)) / (F.size(left) + F.size(right))).alias("exact"), F.size(left).alias("n"),
+        paragraph_sketch.fingerprint(F.col("a")).alias("x"), paragraph_sketch.fingerprint(F.col("b")).alias("y"))
+    rows = prints.withColumns({"like": paragraph_sketch.likeness(F.col("x"), F.col("y")), "back": paragraph_sketch.likeness(F.col("y"), F.col("x")),
+                               "s": paragraph_sketch.as_text(F.col("x")), "t": paragraph_sketch.as_text(F.col("y"))}).collect()
+    for r in rows:
+        assert (r["like"] == 1) == ((r["a"] or "") == (r["b"] or "")) == (r["s"] == r["t"]) and r["like"] == pytest.approx(r["back"])
+        assert r["like"] == pytest.approx(r["exact"], abs=1e-9 if r["n"] < 12 else 0.35)
 
 
 def test_bit_parallel_distance_equals_table():
