@@ -3,6 +3,7 @@ plus the end-to-end two-stage training run."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -20,6 +21,7 @@ from basketrank.operators import matrix as mx
 from basketrank.operators import models as ml
 from basketrank.operators import retrieval as rt
 from basketrank.operators import slates as sl
+from basketrank.operators import user_retrieval as ur
 from basketrank.operators.evaluation import system_metrics, to_long
 from basketrank.plans.features import stats_of
 from basketrank.plans.models import SHORTLIST, first_stage, shortlisted, stored_matrix
@@ -192,31 +194,30 @@ def serving_cascade(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("reason", F.when(F.col("item_id").isNotNull(), F.lit("Popular add-on"))).alias("reason"))
 
 
+def sequence_signal(t: Tables, rail: DataFrame) -> DataFrame:
+    """(row_id, sig_sequence): how often the shown item followed the cart's last one in orders of earlier months."""
+    last = rail.select(F.col("interaction_id").alias("row_id"), "order_date", F.col("item_id").alias("b"),
+                       F.element_at(F.split("cart_state", r"\|"), -1).alias("a"))
+    parts = []
+    for month in ur.months_of(rail):
+        before = rt.transitions(t.order_lines, t.food_orders, month - dt.timedelta(days=1))
+        parts.append(last.filter(F.trunc("order_date", "month") == F.lit(month)).join(before, ["a", "b"])
+                     .select("row_id", F.col("p").alias("sig_sequence")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def ranker_training(spark: SparkSession, root: str) -> DataFrame:
     """Train the two-stage ranker end to end and report validation metrics per
     stage: the first stage with propensity weights plus retrieval and sequence
-    signals, the 30-row shortlist, the second stage, and diversity re-ranking.
+    signals of earlier months, the 30-row shortlist, the second stage, and diversity re-ranking.
     Models are saved to the shared work folder."""
     t = Tables(spark, root)
     m, cols = stored_matrix(spark, t)
-    qv, iv = rt.fit_retrieval(t.rail_impressions, t.menu_items)
-    trans = rt.transitions(t.order_lines, t.food_orders)
-    rail = distinct_rows(t.rail_impressions, ["cart_state", "item_id"]).select(
-        F.col("interaction_id").alias("row_id"), "cart_state", "item_id")
-    carts = rail.select("row_id", F.explode(F.split("cart_state", r"\|")).alias("item_a"))
-    ret = (carts.join(qv.select(F.col("item_id").alias("item_a"), F.col("vec").alias("_q")), "item_a")
-           .groupBy("row_id").agg(F.collect_list("_q").alias("_qs")))
-    seq = (rail.select("row_id", "item_id", F.element_at(F.split("cart_state", r"\|"), -1).alias("a"))
-           .join(trans.withColumnRenamed("b", "item_id"), ["a", "item_id"])
-           .select("row_id", "item_id", F.col("p").alias("sig_sequence")))
-    dim = 64
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    qmean = F.aggregate("_qs", zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
-    m2 = (m.join(ret, "row_id", "left").join(iv.select("item_id", F.col("vec").alias("_iv")), "item_id", "left")
-          .join(seq, ["row_id", "item_id"], "left")
-          .withColumn("sig_retrieval", F.when(F.col("_qs").isNotNull() & F.col("_iv").isNotNull(),
-                                              rt.dot(rt.unit(qmean), F.col("_iv"))).otherwise(0.0))
-          .withColumn("sig_sequence", F.coalesce("sig_sequence", F.lit(0.0))).drop("_qs", "_iv"))
+    rail = distinct_rows(t.rail_impressions, ["order_date", "user_id", "item_id", "cart_size", "cart_state", "add_to_cart"])
+    ret = ur.monthly_scores(rail, distinct_rows(t.order_lines, ["item_id"])).select(
+        F.col("interaction_id").alias("row_id"), F.col("score").alias("sig_retrieval"))
+    m2 = (m.join(ret, "row_id", "left").join(sequence_signal(t, rail), "row_id", "left")
+          .fillna(0.0, ["sig_retrieval", "sig_sequence"]))
     cols2 = cols + ["sig_retrieval", "sig_sequence"]
     path = work_path(spark, "ranker_training")
     m2.write.partitionBy("split").parquet(path + "/matrix")
@@ -240,6 +241,6 @@ def ranker_training(spark: SparkSession, root: str) -> DataFrame:
                       "label", "score") for name, s in systems.items()]
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
     met = system_metrics(stacked)
-    ml.save_models(path + "/models", {"l1": l1, "l2": l2}, cols2, item_vectors=iv)
+    ml.save_models(path + "/models", {"l1": l1, "l2": l2}, cols2, item_vectors=vec)
     return to_long(met, ["system"], ["auc", "ndcg_5", "ndcg_10", "hit_rate_5", "precision_5", "mrr"]).withColumnRenamed(
         "system", "stage")
