@@ -30,7 +30,7 @@ def daily_score_kl(scores: DataFrame, spans: DataFrame, until: _dt.date = C.TRAI
               .groupBy(F.when(F.col("date") > lit_date(until), F.col("date")).alias("date"), bin_.alias("bin")).agg(F.count("*").alias("n")))
     before = counts.filter("date is null").select("bin", F.col("n").alias("q"))
     later = counts.filter("date is not null")
-    grid = later.select("date").distinct().select("date", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).cast("long").alias("bin"))
+    grid = later.select("date").distinct().select("date", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bins - 1).cast("long"))).alias("bin"))
     every = grid.join(later.withColumnRenamed("n", "p"), ["date", "bin"], "left").join(before, "bin", "left").fillna(0, ["p", "q"])
     day = Window.partitionBy("date")
     share = {c: (F.col(c) + EPS) / (F.sum(c).over(day) + bins * EPS) for c in "pq"}
