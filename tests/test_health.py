@@ -75,3 +75,13 @@ def test_status_and_trend(spark):
         "ndcg5": "ALERT", "hit_rate5": "ALERT", "max_psi": "WARNING", "kl": "ALERT", "aov": "ALERT", "accept_rate": "ALERT",
         "p95": "OK", "p99": "OK", "coverage": "NO_DATA"}
     assert rows[2, "aov"]["trend"] == 250 and rows[2, "p95"]["trend"] == 199
+
+
+def test_score_drift_of_one_day(spark):
+    """Made-up scores: all in one bin on the day, evenly in that bin and another before it."""
+    spans = spark.createDataFrame([("a", "2025-04-01 10:00:00"), ("b", "2025-04-02 10:00:00"), ("c", "2025-05-20 10:00:00")],
+                                  "request_id string, ts string").selectExpr("request_id", "cast(ts as timestamp) as ts")
+    scores = spark.createDataFrame([("a", "i", "champion", 0.11), ("b", "i", "champion", 0.51), ("c", "i", "champion", 0.11)],
+                                   "request_id string, item_id string, system string, score double")
+    (row,) = health.daily_score_kl(scores, spans).collect()
+    assert row["date"] == DAY and row["kl"] == pytest.approx(np.log(2), abs=1e-5)
