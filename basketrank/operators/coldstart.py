@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from basketrank.functions.common import as_int, distinct_rows
 from basketrank.functions.ordering import running_totals
+from basketrank.session import stored
 
 
 def item_posteriors(rail: DataFrame, prior: DataFrame | None = None) -> DataFrame:
@@ -125,33 +126,71 @@ def cuisine_transfer(rail: DataFrame, restaurants: DataFrame, menu_items: DataFr
                     F.coalesce(F.transform("_t", lambda s: s["item_id"]), F.array().cast("array<string>")).alias("top_addons"))
 
 
+SHORT_NAME = 6
+
+
+def _subsets(words: str) -> Column:
+    """Every subset of a sorted array of words, the empty one included."""
+    return F.aggregate(words, F.array(F.array().cast("array<string>")),
+                       lambda found, w: F.concat(found, F.transform(found, lambda s: F.concat(s, F.array(w)))))
+
+
+def _added(vectors: str) -> Column:
+    """The sum of an array of vectors."""
+    zeros = F.array_repeat(F.lit(0.0), F.size(F.col(vectors)[0]))
+    return F.aggregate(vectors, zeros, lambda total, v: F.zip_with(total, v, lambda a, b: a + b))
+
+
+def _sources_of_short(new: DataFrame, known: DataFrame) -> DataFrame:
+    """(item_id, n, total): number and vector sum of the ``known`` items that share a word with each new one.
+
+    By inclusion and exclusion: items holding any of its words are those holding each
+    subset of them, added for odd and taken off for even sizes. So items are summed per
+    subset of words, and no item meets another.
+    """
+    kind = ["category", "cuisine_type", "subset"]
+    sets = known.withColumn("subset", F.explode(_subsets("words"))).filter(F.size("subset") > 0)
+    place = F.posexplode(F.concat(F.array(F.lit(1.0)), "vec")).alias("place", "value")  # place 0 counts the items
+    sums = (sets.select(*kind, place).groupBy(*kind, "place").agg(F.sum("value").alias("value")).groupBy(*kind)
+            .agg(F.array_sort(F.collect_list(F.struct("place", "value")))["value"].alias("sums")))
+    sign = F.when(F.size("subset") % 2 == 1, 1.0).otherwise(-1.0)
+    parts = (new.withColumn("subset", F.explode(_subsets("words"))).join(sums, kind)
+             .select("item_id", F.transform("sums", lambda x: x * sign).alias("part")))
+    total = parts.groupBy("item_id").agg(F.collect_list("part").alias("parts")).withColumn("total", _added("parts"))
+    return total.filter(F.col("total")[0] > 0.5).select(
+        "item_id", F.round(F.col("total")[0]).cast("long").alias("n"), F.expr("slice(total, 2, size(total) - 1)").alias("total"))
+
+
+def _sources_by_word(new: DataFrame, known: DataFrame) -> DataFrame:
+    """What ``_sources_of_short`` returns, from the pairs of items themselves: for long names, which have too many subsets."""
+    known = known.select("category", "cuisine_type", F.explode("words").alias("word"), F.col("item_id").alias("_src"), "vec")
+    pairs = (new.select("item_id", "category", "cuisine_type", F.explode("words").alias("word"))
+             .join(known, ["category", "cuisine_type", "word"]).dropDuplicates(["item_id", "_src"]))
+    return pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.collect_list("vec").alias("vs")).select(
+        "item_id", "n", _added("vs").alias("total"))
+
+
 def new_item_embeddings(menu_items: DataFrame, vectors: DataFrame, posteriors: DataFrame,
                         restaurants: DataFrame, min_impressions: int = 50, boost: float = 0.10) -> DataFrame:
     """Vectors for items with fewer than ``min_impressions`` impressions: the mean
     vector of established items sharing category, cuisine and a name word,
     with a score boost; established items keep their own vector.
-
-    The join is an equi-join on (category, cuisine, word), so no item is
-    compared with every other.
     """
-    m = (menu_items.join(restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id", "left")
-         .join(posteriors.select("item_id", "impressions"), "item_id", "left")
-         .join(vectors, "item_id", "left")
-         .withColumn("impressions", F.coalesce("impressions", F.lit(0))))
-    words = m.select("item_id", "category", "cuisine_type", "impressions", "vec",
-                     F.explode(F.array_distinct(F.regexp_extract_all(F.lower("item_name"), F.lit(r"(?U)\b\w\w+\b"), 0))).alias("word"))
-    known = words.filter(F.col("impressions") >= min_impressions).select(
-        "category", "cuisine_type", "word", F.col("item_id").alias("_src"), F.col("vec").alias("_v"))
-    new = words.filter(F.col("impressions") < min_impressions).select("item_id", "category", "cuisine_type", "word")
-    src = new.join(known, ["category", "cuisine_type", "word"]).select("item_id", "_src", "_v").dropDuplicates(["item_id", "_src"])
-    dim = F.size(F.col("_v"))
-    mean = (src.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_sources"),
-                                       F.collect_list("_v").alias("_vs"))
-            .select("item_id", "n_sources", F.transform(
-                F.aggregate("_vs", F.array_repeat(F.lit(0.0), F.size(F.col("_vs")[0])),
-                            lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)),
-                lambda x: x / F.col("n_sources")).alias("_mv")))
-    del dim
+    words = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("item_name"), F.lit(r"(?U)\b\w\w+\b"), 0)))
+    m = stored(menu_items.join(restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id", "left")
+               .join(posteriors.select("item_id", "impressions"), "item_id", "left")
+               .join(vectors, "item_id", "left")
+               .select("item_id", "category", "cuisine_type", F.coalesce("impressions", F.lit(0)).alias("impressions"),
+                       "vec", words.alias("words")), "item_names")
+    named = m.dropDuplicates(["item_id"])
+    known, new = named.filter(F.col("impressions") >= min_impressions), named.filter(F.col("impressions") < min_impressions)
+    short = F.size("words") <= SHORT_NAME
+    found = (_sources_of_short(new.filter(short), known.filter(short))
+             .unionByName(_sources_by_word(new.filter(short), known.filter(~short)))
+             .unionByName(_sources_by_word(new.filter(~short), known)))
+    # Rounding takes off what is left of terms that cancel out.
+    mean = (found.groupBy("item_id").agg(F.sum("n").alias("n_sources"), F.collect_list("total").alias("totals"))
+            .select("item_id", "n_sources", F.transform(_added("totals"), lambda x: F.round(x / F.col("n_sources"), 12)).alias("_mv")))
     out = m.select("item_id", "impressions", "vec").join(mean, "item_id", "left")
     is_new = F.col("impressions") < min_impressions
     return out.select("item_id", is_new.alias("is_new"), F.coalesce("n_sources", F.lit(0)).alias("n_sources"),
