@@ -23,10 +23,10 @@ from basketrank.llm.words import with_columns
 from basketrank.session import work_path
 
 ORDER = 4  # an n-gram of 16-bit units fits a long
-TRAIN_CHARS = 16_000_000
 PASSAGE = 10  # characters compared under the two models: about a word
 HELD_OUT = 8  # every such part of the trusted documents is left out of the models and sets the limit for passages
 _SLICE = 1 << 17
+_COUNTED = 1 << 22  # n-grams that a task counts at a time
 
 
 def grams(text: str):
@@ -91,15 +91,23 @@ def _collected(df: DataFrame) -> _Table:
 
 
 def fit_kneser_ney(texts: DataFrame) -> KneserNeyModel:
-    """Fit on the column ``text`` of a bounded number of texts; the model's tables come to the driver."""
+    """Fit on the column ``text``; the model's tables, a row for each different n-gram, come to the driver."""
     spark = texts.sparkSession
 
+    def counted(keys):
+        keys, n = np.unique(np.concatenate(keys), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
     def count(batches):
-        for b in batches:
-            keys = [k for t in b.column(0).to_pylist() if t for k in grams(t)]
-            if keys:
-                keys, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+        held, size = [], 0
+        for keys in (k for b in batches for t in b.column(0) for k in grams(t.as_py() or "")):
+            held.append(keys)
+            size += len(keys)
+            if size >= _COUNTED:
+                yield counted(held)
+                held, size = [], 0
+        if held:
+            yield counted(held)
 
     path = work_path(spark, "trusted_ngrams")
     (texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -130,17 +138,9 @@ def fit_kneser_ney(texts: DataFrame) -> KneserNeyModel:
     return model
 
 
-def fit_labelled(docs: DataFrame, ids: DataFrame, train_chars: int = TRAIN_CHARS) -> KneserNeyModel:
-    """The model of the documents with these ids.
-
-    Whole documents are drawn by a hash of their id so that about
-    ``train_chars`` characters are expected, which bounds the model's size.
-    """
-    sizes = docs.select("doc_id", F.length("text").alias("n")).filter("n > 0").join(ids, "doc_id", "left_semi")
-    share = int(min(1.0, train_chars / max(sizes.agg(F.sum("n")).first()[0] or 0, 1)) * 1_000_000)
-    drawn = sizes.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("doc_id").distinct()
-    # each has a character or more, so the ids are bounded by the characters drawn, and no text is shuffled
-    return fit_kneser_ney(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi"))
+def fit_labelled(docs: DataFrame, ids: DataFrame) -> KneserNeyModel:
+    """The model of all documents with these ids."""
+    return fit_kneser_ney(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def text_scores(text: str | None, trusted: KneserNeyModel, toxic: KneserNeyModel
 
 def add_scores(docs: DataFrame, models: tuple[KneserNeyModel, KneserNeyModel], perplexity: str = "perplexity", toxicity: str = "toxicity") -> DataFrame:
     """Add both scores of each whole text (:func:`text_scores`)."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # bounded by the characters they were fitted on
+    shared = docs.sparkSession.sparkContext.broadcast(models)  # a row for each different n-gram
 
     def compute():
         def work(texts):

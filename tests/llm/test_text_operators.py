@@ -295,6 +295,15 @@ def test_probabilities_add_up(spark):
         assert (10 ** model.log_probability(units + np.uint64(context))).sum() == pytest.approx(1, abs=0.05)
 
 
+def test_every_labelled_document_is_counted(spark):
+    """Forty long texts made up for the test, each ending in characters that no other one has."""
+    docs = spark.range(40, numPartitions=4).selectExpr("id as doc_id", "concat(repeat('ab', 300000), char(200 + id), 'xyz') as text")
+    model = kneser_ney.fit_labelled(docs, docs.select("doc_id"))
+    import numpy as np
+    ends = np.concatenate([key for i in range(40) for key in list(kneser_ney.grams(chr(200 + i) + "xyz"))[-1:]])
+    assert np.isin(ends[3::4], model.grams[-1].keys).all() and len(ends) == 160
+
+
 def test_main_text_of_an_unseen_page(spark):
     page = """<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav>
     <div class="ad">Buy it now, it is cheap and good for you and yours.</div><article><h1>Fish &amp; chips</h1><p>Fried
