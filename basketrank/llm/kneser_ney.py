@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketrank.llm.words import with_columns
-from basketrank.session import work_path
+from basketrank.session import stored, work_path
 
 ORDER = 4  # an n-gram of 16-bit units fits a long
 PASSAGE = 10  # characters compared under the two models: about a word
 HELD_OUT = 8  # every such part of the trusted documents is left out of the models and sets the limit for passages
+TRUSTED, TOXIC = 0, 1
 _SLICE = 1 << 17
 _COUNTED = 1 << 22  # n-grams that a task counts at a time
 
@@ -90,29 +91,36 @@ def _collected(df: DataFrame) -> _Table:
     return _Table(keys[order], table.column(1).to_numpy()[order])
 
 
+def count_grams(texts: DataFrame) -> DataFrame:
+    """How often each n-gram occurs in the texts of each ``model``: (model, key, n), stored once."""
+    def counted(model, keys):
+        keys, n = np.unique(np.concatenate(keys), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), model, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)],
+                                          names=["model", "key", "n"])
+
+    def count(batches):
+        held, size = {}, 0
+        for model, text in (row for b in batches for row in zip(b.column(0), b.column(1))):
+            for keys in grams(text.as_py() or ""):
+                held.setdefault(model.as_py(), []).append(keys)
+                size += len(keys)
+                if size >= _COUNTED:
+                    yield from (counted(*h) for h in held.items())
+                    held, size = {}, 0
+        yield from (counted(*h) for h in held.items())
+
+    return stored(texts.select("model", "text").mapInArrow(count, "model int, key long, n long")
+                  .groupBy("model", "key").agg(F.sum("n").alias("n")), "labelled_ngrams")
+
+
 def fit_kneser_ney(texts: DataFrame) -> KneserNeyModel:
     """Fit on the column ``text``; the model's tables, a row for each different n-gram, come to the driver."""
-    spark = texts.sparkSession
+    return _fitted(count_grams(texts.select(F.lit(0).alias("model"), "text")).select("key", "n"))
 
-    def counted(keys):
-        keys, n = np.unique(np.concatenate(keys), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    def count(batches):
-        held, size = [], 0
-        for keys in (k for b in batches for t in b.column(0) for k in grams(t.as_py() or "")):
-            held.append(keys)
-            size += len(keys)
-            if size >= _COUNTED:
-                yield counted(held)
-                held, size = [], 0
-        if held:
-            yield counted(held)
-
-    path = work_path(spark, "trusted_ngrams")
-    (texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-     .write.parquet(path))
-    tables = [spark.read.parquet(path)]
+def _fitted(counts: DataFrame) -> KneserNeyModel:
+    """The model that follows from how often each n-gram of the highest order occurs."""
+    spark, tables = counts.sparkSession, [counts]
     for k in range(ORDER - 1, 0, -1):  # how many different units stand before each shorter n-gram
         tables.insert(0, tables[0].groupBy(F.col("key").bitwiseAND(F.lit(2 ** (16 * k) - 1)).alias("key"))
                       .agg(F.count("*").alias("n")))
@@ -150,9 +158,17 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def fit_models(docs: DataFrame, labels: DataFrame) -> tuple[KneserNeyModel, KneserNeyModel]:
-    """The models of trusted and of toxic documents."""
-    return (fit_labelled(docs, trusted_ids(labels).filter("not held_out")),
-            fit_labelled(docs, labels.filter("toxic = 1").select("doc_id").distinct()))
+    """The models of trusted and of toxic documents.
+
+    Texts are matched with their labels once for both. The labels grow with the
+    documents, so they are dealt out by id instead of being sent to every task.
+    """
+    trusted = trusted_ids(labels).filter("not held_out").select("doc_id", F.lit(TRUSTED).alias("model"))
+    toxic = labels.filter("toxic = 1").select("doc_id", F.lit(TOXIC).alias("model"))
+    ids = trusted.unionByName(toxic).groupBy("doc_id").agg(F.collect_set("model").alias("models"))
+    counts = count_grams(docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id")
+                         .select(F.explode("models").alias("model"), "text"))
+    return tuple(_fitted(counts.filter(F.col("model") == m).select("key", "n")) for m in (TRUSTED, TOXIC))
 
 
 def text_scores(text: str | None, trusted: KneserNeyModel, toxic: KneserNeyModel, steady: int = 100) -> tuple[float | None, float | None]:

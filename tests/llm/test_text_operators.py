@@ -304,6 +304,26 @@ def test_every_labelled_document_is_counted(spark):
     assert np.isin(ends[3::4], model.grams[-1].keys).all() and len(ends) == 160
 
 
+def test_both_quality_models_come_from_one_pass_over_the_documents(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    docs = spark.range(30).selectExpr("id as doc_id", "concat('text ', char(200 + id)) as text").mapInArrow(seen, "doc_id long, text string")
+    # 0 to 9 are trusted, 10 to 19 toxic; 20 to 24 have a label of each kind.
+    labels = spark.createDataFrame([(i, 1, int(10 <= i < 20)) for i in range(25)] + [(i, 0, 1) for i in range(20, 25)],
+                                   "doc_id long, quality int, toxic int")
+    fitted = {r["doc_id"] for r in kneser_ney.trusted_ids(labels).collect() if not r["held_out"]}
+    models = kneser_ney.fit_models(docs, labels)
+    assert read.value == 30
+    for model, ids in zip(models, (fitted, set(range(10, 25)))):
+        ends = {i for i in range(30) if list(kneser_ney.grams(f"text {chr(200 + i)}"))[0][-1] in model.grams[-1].keys}
+        assert ends == ids
+
+
 def test_main_text_of_an_unseen_page(spark):
     page = """<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav>
     <div class="ad">Buy it now, it is cheap and good for you and yours.</div><article><h1>Fish &amp; chips</h1><p>Fried
