@@ -19,22 +19,27 @@ from basketrank.operators import release
 from basketrank.operators.reports import merge_reports as merge, write_report
 from basketrank.operators import scoring as sc
 from basketrank.operators import users as us
-from basketrank.plans.ranking import test_candidates, train_cooccurrence
-from basketrank.session import work_path
+from basketrank.plans.ranking import test_candidates
+from basketrank.session import stored, work_path
 from basketrank.sources.tables import Tables
 
 BASELINE = "random"
 
 
 def scored_baselines(t: Tables) -> DataFrame:
-    """Test candidates scored by the random, popularity, co-occurrence and PMI baselines, stacked."""
-    c = test_candidates(t).drop("score")
-    return evl.stack_systems({
+    """Test candidates scored by the random, popularity, co-occurrence and PMI baselines, stacked.
+
+    Candidates, pair counts and scores are each computed once, however often they are read.
+    """
+    c = stored(test_candidates(t).drop("score"), "test_candidates")
+    baskets = ba.dated_baskets(t.order_lines, t.food_orders)
+    pairs = stored(ba.pair_counts(baskets), "train_pairs")
+    return stored(evl.stack_systems({
         "random": sc.score_random(c),
         "popularity": sc.score_popularity(c, t.order_lines, t.food_orders),
-        "cooccurrence": sc.score_cooccurrence(c, train_cooccurrence(t)),
-        "pmi": sc.score_pmi(c, ba.pmi(t.order_lines, t.food_orders)),
-    })
+        "cooccurrence": sc.score_cooccurrence(c, pairs.withColumnRenamed("n_ab", "n_orders")),
+        "pmi": sc.score_pmi(c, ba.pmi_of_counts(pairs, baskets)),
+    }), "scored_baselines")
 
 
 def baseline_metrics(t: Tables) -> DataFrame:
@@ -73,9 +78,10 @@ def pmi_scored(t: Tables) -> DataFrame:
     return sc.score_pmi(c, ba.pmi(t.order_lines, t.food_orders))
 
 
-def segments(t: Tables) -> DataFrame:
-    j, dims = segment_dimensions(t, pmi_scored(t))
-    return evl.segment_metrics(j, dims)
+def segments(t: Tables, scored: DataFrame | None = None) -> DataFrame:
+    """Metrics per segment of the rows in ``scored``, else of the PMI scorer's."""
+    j, dims = segment_dimensions(t, pmi_scored(t) if scored is None else scored)
+    return evl.segment_metrics(stored(j, "segment_rows"), dims)
 
 
 def segment_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -104,8 +110,9 @@ def offline_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """One long report: metrics per system, differences from the baseline, metrics
     per segment, the worst segments and the quality-latency frontier."""
     t = Tables(spark, root)
-    m = baseline_metrics(t).cache()
-    seg = segments(t).cache()
+    scored = scored_baselines(t)
+    m = stored(evl.system_metrics(scored, t.menu_items), "system_metrics")
+    seg = stored(segments(t, scored.filter(F.col("system") == "pmi")), "segment_metrics")
     parts = [
         evl.to_long(m, ["system"], evl.METRICS + ["coverage"]).select(
             F.lit("overall").alias("section"), "system", F.lit("all").alias("dimension"),
